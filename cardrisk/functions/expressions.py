@@ -31,14 +31,12 @@ def nan_to_null(col: Column | str) -> Column:
 def clip_unit(col: Column | str) -> Column:
     """Limit a score to [0, 1], keeping null as null and turning NaN into null.
 
-    ``least(greatest(x, 0), 1)`` is not used: it maps null to 0 and NaN to 1.
+    ``least(greatest(x, 0), 1)`` alone is not enough: it maps null to 0 and
+    NaN to 1, so missing values are screened out first.
     """
-    c = nan_to_null(col)
-    return (
-        F.when(c.isNull(), F.lit(None).cast("double"))
-        .when(c < F.lit(0.0), F.lit(0.0))
-        .when(c > F.lit(1.0), F.lit(1.0))
-        .otherwise(c)
+    c = _col(col)
+    return F.when(c.isNull() | F.isnan(c), F.lit(None).cast("double")).otherwise(
+        F.least(F.greatest(c, F.lit(0.0)), F.lit(1.0))
     )
 
 
@@ -82,7 +80,13 @@ def synthetic_id(
 
 
 def any_null_or_nan(columns: list[tuple[str, str]]) -> Column:
-    """True when any of the given ``(name, type)`` columns is null, or NaN for floats."""
+    """True when any of the given ``(name, type)`` columns is null, or NaN for floats.
+
+    The per-column tests are gathered in one array and reduced with
+    ``exists``: a single expression that the optimizer does not split into
+    one inferred constraint per column, which on wide rows with many aliases
+    makes constraint propagation grow without bound.
+    """
     checks = []
     for name, dtype in columns:
         c = F.col(name)
@@ -92,10 +96,7 @@ def any_null_or_nan(columns: list[tuple[str, str]]) -> Column:
             checks.append(c.isNull())
     if not checks:
         return F.lit(False)
-    out = checks[0]
-    for check in checks[1:]:
-        out = out | check
-    return out
+    return F.exists(F.array(*checks), lambda flag: flag)
 
 
 def _col(col: Column | str) -> Column:

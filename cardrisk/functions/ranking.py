@@ -90,3 +90,26 @@ def global_rank(
     """Add a 1-based ``rank_col`` by a total order, without gathering rows in one task."""
     ranked = running_sum_before(df, order, None, group_cols, out_col="_before")
     return ranked.withColumn(rank_col, (F.col("_before") + 1).cast("long")).drop("_before")
+
+
+def top_k_per_group(
+    df: DataFrame,
+    group_cols: Sequence[str],
+    order: Sequence[Column],
+    k: int,
+    salt_cols: Sequence[str],
+    salts: int = 16,
+) -> DataFrame:
+    """The first ``k`` rows of each group by ``order`` (a total order), exactly.
+
+    First each (group, salt) slice keeps its own top ``k`` -- the salt is a
+    hash of ``salt_cols`` -- so a hot group is sorted by ``salts`` tasks;
+    then each group keeps the top ``k`` of at most ``k * salts`` survivors.
+    """
+    group_cols = list(group_cols)
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in salt_cols]), F.lit(salts)).alias("_salt")
+    salted = df.withColumn("_salt", salt)
+    first = Window.partitionBy(*group_cols, "_salt").orderBy(*order)
+    survivors = salted.withColumn("_r", F.row_number().over(first)).where(F.col("_r") <= k).drop("_r", "_salt")
+    second = Window.partitionBy(*(group_cols or [F.lit(1)])).orderBy(*order)
+    return survivors.withColumn("_r", F.row_number().over(second)).where(F.col("_r") <= k).drop("_r")

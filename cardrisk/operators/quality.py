@@ -101,27 +101,41 @@ def _restore(columns: Sequence[str], keys: Sequence[str]) -> list[Column]:
     ]
 
 
-def feed_groups(df: DataFrame, keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
+def feed_groups(df: DataFrame, keys: Sequence[str] = DEFAULT_KEYS, null_flag: str | None = None) -> DataFrame:
     """The feed grouped by payload, the core of cleaning and of its audit.
 
     One row per set of null-free rows equal on every column but ``keys``,
     with ``_keep`` (the smallest key) and ``_copies`` (how many rows); all
     rows holding a null or NaN collapse into one row flagged ``_has_null``.
+    ``null_flag`` names a boolean column to use as the null test instead
+    (it is not part of the payload).
     """
     keys = list(keys)
-    payload = [(c, t) for c, t in df.dtypes if c not in keys]
-    flagged = df.withColumn(_NULL_FLAG, row_has_null(df))
-    masked = [
-        F.when(F.col(_NULL_FLAG), F.lit(None).cast(t)).otherwise(F.col(c)).alias(c)
-        for c, t in payload
-    ]
+    if null_flag is not None:
+        test = F.col(null_flag)
+        df = df.withColumn(_NULL_FLAG, test).drop(null_flag)
+        payload = [(c, t) for c, t in df.dtypes if c not in keys and c != _NULL_FLAG]
+        flagged = df
+    else:
+        payload = [(c, t) for c, t in df.dtypes if c not in keys]
+        flagged = df.withColumn(_NULL_FLAG, row_has_null(df))
+    payload_struct = F.struct(*[F.col(c) for c, _ in payload])
+    masked = F.when(F.col(_NULL_FLAG), F.lit(None).cast(payload_struct_type(df, payload))).otherwise(payload_struct)
     return (
-        flagged.select(F.struct(*masked).alias(_PAYLOAD), F.col(_NULL_FLAG), F.struct(*keys).alias(_KEEP))
+        flagged.select(masked.alias(_PAYLOAD), F.col(_NULL_FLAG), F.struct(*keys).alias(_KEEP))
         .groupBy(_PAYLOAD, _NULL_FLAG)
         .agg(F.min(_KEEP).alias(_KEEP), F.count(F.lit(1)).alias(_COPIES))
     )
 
 
+def payload_struct_type(df: DataFrame, payload: Sequence[tuple[str, str]]):
+    """The struct type of the payload columns, for a typed null of the whole payload."""
+    from pyspark.sql.types import StructType
+
+    fields = {f.name: f for f in df.schema.fields}
+    return StructType([fields[c] for c, _ in payload])
+
+
 def clean_from_groups(groups: DataFrame, columns: Sequence[str], keys: Sequence[str]) -> DataFrame:
     """Clean rows from :func:`feed_groups`: survivors of all four steps, Class as int."""
     amount = F.col(f"{_PAYLOAD}.Amount")

@@ -83,27 +83,41 @@ def scored_variants(
 ) -> DataFrame:
     """Score every row under each (model, config) pair in one pass.
 
-    Each pair becomes one struct of literal-driven expressions; ``explode``
-    emits one row per pair, so the input is scanned, and its velocity join
-    run, once for all pairs.  Columns: the input's, then ``model_id``,
-    ``config_id``, ``rule_risk``, ``ml_probability``, ``final_risk_score``
-    and ``risk_label``.
+    Each pair becomes one struct holding its rule scores, probability and
+    blend settings; ``explode`` emits one row per pair, and the clip, blend
+    and label are then computed once on named columns.  The input is
+    scanned, and its velocity join run, once for all pairs.  Columns: the
+    input's, then ``model_id``, ``config_id``, ``rule_risk``,
+    ``ml_probability``, ``final_risk_score`` and ``risk_label``.
     """
     with_counts = with_customer_rows(df)
-    probs = {m.model_id: probability(m) for m in models}
     variants = []
     for cfg in configs:
-        rr = rule_risk(amount_score(cfg), velocity_score(cfg), off_hours_score(cfg))
+        raw_rule = (amount_score(cfg) + velocity_score(cfg)) + off_hours_score(cfg)
         for m in models:
-            final = hybrid_score(rr, probs[m.model_id], cfg)
             variants.append(
                 F.struct(
                     F.lit(m.model_id).cast("long").alias("model_id"),
                     F.lit(cfg.config_id).cast("long").alias("config_id"),
-                    rr.alias("rule_risk"),
-                    probs[m.model_id].alias("ml_probability"),
-                    final.alias("final_risk_score"),
-                    risk_label(final, cfg).alias("risk_label"),
+                    raw_rule.alias("_raw_rule"),
+                    probability(m).alias("ml_probability"),
+                    F.lit(cfg.rule_weight).alias("_rule_weight"),
+                    F.lit(cfg.ml_weight).alias("_ml_weight"),
+                    F.lit(cfg.medium_cutoff).alias("_medium"),
+                    F.lit(cfg.high_cutoff).alias("_high"),
                 )
             )
-    return with_counts.select(*df.columns, F.explode(F.array(*variants)).alias("_v")).select(*df.columns, "_v.*")
+    exploded = with_counts.select(*df.columns, F.explode(F.array(*variants)).alias("_v")).select(*df.columns, "_v.*")
+    blended = exploded.withColumn("rule_risk", clip_unit("_raw_rule")).withColumn(
+        "final_risk_score",
+        clip_unit(F.col("_rule_weight") * F.col("rule_risk") + F.col("_ml_weight") * F.col("ml_probability")),
+    )
+    score = nan_to_null(F.col("final_risk_score"))
+    label = (
+        F.when(score >= F.col("_high"), F.lit("HIGH"))
+        .when(score >= F.col("_medium"), F.lit("MEDIUM"))
+        .otherwise(F.lit("LOW"))
+    )
+    return blended.withColumn("risk_label", label).select(
+        *df.columns, "model_id", "config_id", "rule_risk", "ml_probability", "final_risk_score", "risk_label"
+    )

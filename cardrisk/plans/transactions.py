@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardrisk.config import MAX_INLINE_VARIANTS
 from cardrisk.operators import enrich, quality, rules
 from cardrisk.operators.metrics import customer_velocity_profile as velocity_profile
 from cardrisk.operators.model import load_models
@@ -106,8 +107,8 @@ def rule_config_backtest(spark: SparkSession, data_dir: str, model_id: int = 1)
     model = stored_model(spark, data_dir, model_id)
     configs = load_configs(read_risk_configs(spark, data_dir))
     frames = []
-    for start in range(0, len(configs), 16):
-        frames.append(scored_variants(enriched_feed(spark, data_dir), [model], configs[start : start + 16]))
+    for start in range(0, len(configs), MAX_INLINE_VARIANTS):
+        frames.append(scored_variants(enriched_feed(spark, data_dir), [model], configs[start : start + MAX_INLINE_VARIANTS]))
     variants = frames[0]
     for f in frames[1:]:
         variants = variants.unionByName(f)
@@ -132,8 +133,8 @@ def model_comparison(spark: SparkSession, data_dir: str, config_id: int = 1) ->
     config = stored_config(spark, data_dir, config_id)
     models = load_models(read_risk_models(spark, data_dir))
     frames = []
-    for start in range(0, len(models), 16):
-        frames.append(scored_variants(enriched_feed(spark, data_dir), models[start : start + 16], [config]))
+    for start in range(0, len(models), MAX_INLINE_VARIANTS):
+        frames.append(scored_variants(enriched_feed(spark, data_dir), models[start : start + MAX_INLINE_VARIANTS], [config]))
     variants = frames[0]
     for f in frames[1:]:
         variants = variants.unionByName(f)
