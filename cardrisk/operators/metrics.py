@@ -20,6 +20,10 @@ from cardrisk.functions.ranking import global_rank
 
 SCORE = "final_risk_score"
 
+# Amounts are whole cents, so their mean is summed exactly as a decimal; a
+# double sum can land a cent mean such as 81.385 on either side of the tie.
+EXACT_AMOUNT = "decimal(38,10)"
+
 REVIEW_COLUMNS = (
     "txn_id", "received_at", "transaction_time", "merchant_id", "customer_id", "Amount",
     "rule_risk", "ml_probability", "final_risk_score", "risk_label", "Class",
@@ -53,6 +57,7 @@ def merchant_figures(scored: DataFrame) -> DataFrame:
         F.avg(SCORE).alias("avg_risk_raw"),
         F.coalesce(F.sum("Class"), F.lit(0)).cast("long").alias("fraud_count"),
         F.avg("Amount").alias("avg_amount_raw"),
+        F.avg(F.col("Amount").cast(EXACT_AMOUNT)).alias("avg_amount_exact"),
     )
 
 
@@ -73,7 +78,7 @@ def rank_merchants(figures: DataFrame, group_cols: Sequence[str] = ()) -> DataFr
         "total_transactions",
         round_half_even("avg_risk_raw", 4).alias("avg_risk"),
         "fraud_count",
-        round_half_even("avg_amount_raw", 2).alias("avg_amount"),
+        F.bround("avg_amount_exact", 2).cast("double").alias("avg_amount"),
         round_half_even(safe_ratio("fraud_count", "total_transactions"), 4).alias("fraud_rate"),
     )
 

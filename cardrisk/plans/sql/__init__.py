@@ -18,7 +18,7 @@ def statement(name: str) -> str:
     """The SQL of one query, with the shared definitions expanded."""
     text = (_HERE / f"{name}.sql").read_text()
     if "{common}" in text:
-        text = text.replace("{common}", (_HERE / "common.sql").read_text().strip().rstrip(","))
+        text = text.replace("{common}", (_HERE / "common.sql").read_text().strip().rstrip(",").rstrip())
     return text
 
 
