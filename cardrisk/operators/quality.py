@@ -32,7 +32,7 @@ _PAYLOAD = "_payload"
 
 
 def missing_required_columns(columns: Sequence[str]) -> list[str]:
-    """Required columns absent from ``columns``, in contract order; names are case-sensitive."""
+    """Required columns absent from ``columns``, in the order of REQUIRED_COLUMNS; names are case-sensitive."""
     present = set(columns)
     return [c for c in REQUIRED_COLUMNS if c not in present]
 

@@ -57,7 +57,7 @@ def file_headers(lines: DataFrame, width: int | None = None) -> DataFrame:
     """One row per file: ``file_name``, ``landed_at``, ``header`` cells and ``missing_columns``.
 
     ``missing_columns`` lists the required columns absent from the header in
-    contract order; names match exactly (case and spaces count).
+    the order of REQUIRED_COLUMNS; names match exactly (case and spaces count).
     """
     width = width or header_width(lines)
     first = lines.where(F.col("line_no") == 1).select(
@@ -118,7 +118,7 @@ def invalid_feed_files(lines: DataFrame) -> DataFrame:
 
 
 def feed_schema_report(lines: DataFrame) -> DataFrame:
-    """Per file and required column: ``position`` (contract order), ``column_name``, ``is_present``."""
+    """Per file and required column: ``position`` (order of REQUIRED_COLUMNS), ``column_name``, ``is_present``."""
     headers = file_headers(lines)
     required = F.array(
         *[F.struct(F.lit(i + 1).cast("int").alias("position"), F.lit(c).alias("column_name")) for i, c in enumerate(REQUIRED_COLUMNS)]
