@@ -136,22 +136,17 @@ def _listed(blocks: DataFrame, slices: int) -> DataFrame:
         for batch in batches:
             for row in batch.itertuples(index=False):
                 hashes, _, counts = _Tokens(row.learn, row.lengths, row.texts).distinct()
-                cuts = _cuts(hashes, slices)
+                own = ((hashes >> np.uint64(32)) * np.uint64(slices)) >> np.uint64(32)
+                cuts = [*np.flatnonzero(np.diff(own.astype(np.int64), prepend=-1)).tolist(), len(hashes)]
                 rows = []
-                for n, (a, b) in enumerate(zip(cuts, cuts[1:])):
-                    if b > a:
-                        steps = np.diff(hashes[a:b], prepend=np.uint64(0))
-                        rows.append((n, row.block, b - a, _pack({"steps": steps, "counts": counts[a:b].astype(np.uint32)})))
+                for a, b in zip(cuts, cuts[1:]):
+                    steps = np.diff(hashes[a:b], prepend=np.uint64(0))
+                    rows.append((int(own[a]), row.block, b - a, _pack({"steps": steps, "counts": counts[a:b].astype(np.uint32)})))
                 yield pd.DataFrame(rows, columns=["slice", "block", "entries", "packed"])
 
     return blocks.select("block", "learn", "lengths", "texts").mapInPandas(list_hashes, "slice int, block long, entries long, packed binary")
 
 
-def _cuts(hashes: np.ndarray, slices: int) -> list[int]:
-    borders = np.array([(n << 64) // slices for n in range(1, slices)], np.uint64)
-    return [0, *np.searchsorted(hashes, borders).tolist(), len(hashes)]
-
-
 def _count_slice(lists: pd.DataFrame) -> pd.DataFrame:
     """Add up one slice of the hashes over all blocks; each block's entries keep their order."""
     parts = [_unpack(packed, n, {"steps": np.uint64, "counts": np.uint32}) for packed, n in zip(lists["packed"], lists["entries"])]
