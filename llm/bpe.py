@@ -31,7 +31,7 @@ from tokenizers import Tokenizer
 
 
 #: Words whose encodings a task keeps; beyond it the memory is emptied and filled again.
-CACHED_WORDS = 900_000
+CACHED_WORDS = 400_000
 #: Characters of text whose words form one trie.
 GROUP_CHARACTERS = 16_000_000
 #: Characters below this one need no canonical composition and have simple lower-case forms.

@@ -184,7 +184,8 @@ def fingerprint_links(fingerprints: DataFrame, max_bits: int) -> DataFrame:
     for p in range(parts):
         by_part = F.when(F.col("part") == p, finer(p)).otherwise(by_part)
     keyed = keyed.withColumn("sub", F.explode(F.when(F.col("count") > LARGE_GROUP, by_part).otherwise(whole)))
-    spread = keyed.select("part", "bits", "sub.*", "fingerprint").repartition("part", "bits", "sub", "sub_bits")
+    tasks = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # stated, so that few bytes still mean many tasks
+    spread = keyed.select("part", "bits", "sub.*", "fingerprint").repartition(tasks, "part", "bits", "sub", "sub_bits")
     spread = spread.sortWithinPartitions("part", "bits", "sub", "sub_bits")
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -33,7 +33,7 @@ DICTIONARY_MAGIC = 0x184D2A5D
 SEPARATOR = "P*M\x18\0\0\0\0"
 #: Size of a dictionary, and the bytes of an archive's first records from which it is built.
 DICTIONARY_BYTES = 64 << 10
-SAMPLE_BYTES = 6 << 20
+SAMPLE_BYTES = 3 << 20
 LEVEL = 3
 #: Equal payloads are dealt to as many tasks.
 SALTS = 16
@@ -58,7 +58,7 @@ def _record(page_id: int, url: str | None, payload: bytes, refers_to: int | None
 def _dictionary(samples: list[bytes]) -> zstandard.ZstdCompressionDict:
     """A dictionary built from ``samples``, or made of them where they are too few to build one."""
     try:
-        return zstandard.train_dictionary(DICTIONARY_BYTES, samples)
+        return zstandard.train_dictionary(DICTIONARY_BYTES, samples, k=256, d=8)
     except zstandard.ZstdError:
         return zstandard.ZstdCompressionDict(b"".join(samples)[:DICTIONARY_BYTES].ljust(8, b"\n"), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
 
