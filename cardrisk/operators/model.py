@@ -206,11 +206,13 @@ def fit_logistic_newton(
             if new_loss <= loss + 1e-12 * max(1.0, abs(loss)) or scale < 1e-6:
                 break
             scale /= 2.0
-        converged = np.max(np.abs(candidate - beta)) < tol
+        moved = np.max(np.abs(candidate - beta))
         beta, loss, grad, hess = candidate, new_loss, new_grad, new_hess
-        if converged:
+        if moved < tol:
+            return beta.tolist()
+        if scale < 1e-6:
             break
-    return beta.tolist()
+    raise RuntimeError(f"the fit did not converge within {max_iter} iterations and a tolerance of {tol}")
 
 
 def train_fraud_model(
@@ -233,6 +235,8 @@ def train_fraud_model(
     counts = class_counts(df)
     if len([c for c, rows in counts.items() if rows > 0]) < 2 or set(counts) - {0, 1}:
         raise ValueError(f"training needs both classes 0 and 1, got row counts {counts}")
+    if not df.where(F.exists(F.array(*V_COLUMNS, "Amount"), lambda x: F.abs(x) == float("inf"))).isEmpty():
+        raise ValueError("training needs finite features, but some rows hold an infinite value")
     n, mean, sd = amount_moments(df)
     features = df.select(
         *V_COLUMNS,

@@ -91,7 +91,7 @@ def drop_duplicate_rows(df: DataFrame, keys: Sequence[str] = DEFAULT_KEYS) -> Da
     """
     keys = list(keys)
     payload = [c for c in df.columns if c not in keys]
-    grouped = df.groupBy(F.struct(*payload).alias(_PAYLOAD)).agg(F.min(F.struct(*keys)).alias(_KEEP))
+    grouped = df.groupBy(F.struct(*payload).alias(_PAYLOAD)).agg(_smallest(keys).alias(_KEEP))
     return grouped.select(*_restore(df.columns, keys))
 
 
@@ -122,12 +122,17 @@ def feed_groups(df: DataFrame, keys: Sequence[str] = DEFAULT_KEYS, null_flag: st
     payload_struct = F.struct(*[F.col(c) for c, _ in payload])
     masked = F.when(F.col(_NULL_FLAG), F.lit(None).cast(payload_struct_type(df, payload))).otherwise(payload_struct)
     return (
-        flagged.select(masked.alias(_PAYLOAD), F.col(_NULL_FLAG), F.struct(*keys).alias(_KEEP))
+        flagged.select(masked.alias(_PAYLOAD), F.col(_NULL_FLAG), *keys)
         .groupBy(_PAYLOAD, _NULL_FLAG)
-        .agg(F.min(_KEEP).alias(_KEEP), F.count(F.lit(1)).alias(_COPIES))
+        .agg(_smallest(keys).alias(_KEEP), F.count(F.lit(1)).alias(_COPIES))
     )
 
 
+def _smallest(keys: Sequence[str]) -> Column:
+    """The smallest key as a struct; a single plain key lets Spark aggregate by hash, without a sort."""
+    return F.struct(F.min(keys[0]).alias(keys[0])) if len(keys) == 1 else F.min(F.struct(*keys))
+
+
 def payload_struct_type(df: DataFrame, payload: Sequence[tuple[str, str]]):
     """The struct type of the payload columns, for a typed null of the whole payload."""
     from pyspark.sql.types import StructType

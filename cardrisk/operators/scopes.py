@@ -21,6 +21,8 @@ from cardrisk.operators import insights
 from cardrisk.operators.metrics import SCORE, histogram_bin, merchant_figures, rank_merchants, review_order, transaction_date
 
 SCOPE = "scope_merchant"
+# Keys over which requests for all merchants are spread.
+ALL_KEYS = 16
 # Thresholds evaluated per pass over the scored rows.
 THRESHOLDS_PER_PASS = 256
 
@@ -38,21 +40,40 @@ def distinct_requests(requests: DataFrame) -> DataFrame:
 
 
 def scope_keys(requests: DataFrame) -> DataFrame:
-    """``(request_id, scope_merchant)``: each listed merchant once, or one null key for all merchants."""
-    listed = F.array_distinct(F.col("merchants"))
-    keys = F.when(F.size(listed) == 0, F.array(F.lit(None).cast("string"))).otherwise(listed)
-    return requests.select("request_id", F.explode(keys).alias(SCOPE))
+    """``(request_id, scope_merchant)``: a key for each listed merchant, or one that stands for all merchants.
+
+    The requests for all merchants are dealt to ``ALL_KEYS`` keys, so that they do not meet in one task.
+    A null in a list names no merchant; a list of nothing else matches nothing.
+    """
+    listed = F.transform(_listed(), _merchant_key)
+    everything = F.array(F.concat(F.lit("all "), F.pmod(F.xxhash64("request_id"), F.lit(ALL_KEYS)).cast("string")))
+    return requests.select("request_id", F.explode(F.when(F.size("merchants") == 0, everything).otherwise(listed)).alias(SCOPE))
+
+
+def _listed() -> Column:
+    return F.array_distinct(F.filter("merchants", lambda m: m.isNotNull()))
+
+
+def _merchant_key(merchant: Column) -> Column:
+    return F.concat(F.lit("merchant "), merchant)
+
+
+def _with_scope(frame: DataFrame, merchant: str) -> DataFrame:
+    """Rows of one merchant under its key; rows without one, which concern all merchants, under each key for all."""
+    everything = F.array(*[F.lit(f"all {n}") for n in range(ALL_KEYS)])
+    keys = F.when(F.col(merchant).isNull(), everything).otherwise(F.array(_merchant_key(F.col(merchant))))
+    return frame.withColumn(SCOPE, F.explode(keys))
 
 
 def _on_scope(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
-    cond = left[SCOPE].eqNullSafe(right[SCOPE])
-    return left.join(right, cond, how).drop(right[SCOPE])
+    return left.join(right, SCOPE, how)
 
 
 def _rolled(frame: DataFrame, extra: list[str], aggs: list[Column]) -> DataFrame:
-    """Aggregates of ``frame`` per (merchant, *extra) and per (*extra) with the merchant rolled up to null."""
-    keyed = frame.withColumn(SCOPE, F.col("merchant_id"))
-    return keyed.groupingSets([[SCOPE, *extra], list(extra)], SCOPE, *extra).agg(*aggs)
+    """Aggregates of ``frame`` per (merchant, *extra), and per (*extra) over all merchants."""
+    keyed = frame.withColumn("_merchant", F.col("merchant_id"))
+    rolled = keyed.groupingSets([["_merchant", *extra], list(extra)], "_merchant", *extra).agg(*aggs)
+    return _with_scope(rolled, "_merchant").drop("_merchant")
 
 
 def scope_kpis(scored: DataFrame, requests: DataFrame) -> DataFrame:
@@ -123,16 +144,12 @@ def scope_kpis(scored: DataFrame, requests: DataFrame) -> DataFrame:
 def scope_merchant_figures(scored: DataFrame, requests: DataFrame) -> DataFrame:
     """Per request and merchant in its scope: the unrounded merchant figures.
 
-    An "all merchants" scope is resolved to the merchants present; their
-    number is bounded by the merchant catalogue, not by transactions.
+    A request for all merchants has a row for each merchant present.
     """
-    reqs = distinct_requests(requests)
     figures = merchant_figures(scored)
-    present = figures.agg(F.sort_array(F.collect_list("merchant_id")).alias("_all")).scalar()
-    listed = F.array_distinct(F.col("merchants"))
-    scope = F.when(F.size(listed) == 0, present).otherwise(listed)
-    pairs = reqs.select("request_id", F.explode(scope).alias("merchant_id"))
-    return pairs.join(figures, "merchant_id", "inner")
+    own = figures.withColumn(SCOPE, _merchant_key(F.col("merchant_id")))
+    for_all = _with_scope(figures.withColumn("_none", F.lit(None).cast("string")), "_none").drop("_none")
+    return _on_scope(scope_keys(distinct_requests(requests)), own.unionByName(for_all)).drop(SCOPE)
 
 
 def merchant_ranking_by_request(scored: DataFrame, requests: DataFrame) -> DataFrame:
@@ -195,9 +212,8 @@ def top_high_risk_by_request(scored: DataFrame, requests: DataFrame, size: int =
     rows = scored.where(F.col(SCORE).isNotNull()).select(*cols)
     per_merchant = top_k_per_group(rows, ["merchant_id"], review_order(), size, ["txn_id", "received_at"])
     overall = top_k_per_group(rows, [], review_order(), size, ["txn_id", "received_at"])
-    candidates = per_merchant.withColumn(SCOPE, F.col("merchant_id")).unionByName(
-        overall.withColumn(SCOPE, F.lit(None).cast("string"))
-    )
+    nobody = F.lit(None).cast("string")
+    candidates = _with_scope(per_merchant.withColumn("_m", F.col("merchant_id")).unionByName(overall.withColumn("_m", nobody)), "_m").drop("_m")
     scoped = _on_scope(keys.join(reqs.select("request_id", "threshold"), "request_id"), candidates)
     flagged = scoped.where(F.col(SCORE) >= F.col("threshold"))
     w = Window.partitionBy("request_id").orderBy(*review_order())

@@ -44,26 +44,37 @@ def risk_label(score: Column | str, config: RuleConfig = STANDARD) -> Column:
     )
 
 
-def score_rows(df: DataFrame, model: LinearModel, config: RuleConfig = STANDARD) -> DataFrame:
-    """Add rule scores, ``rule_risk``, ``ml_probability``, ``final_risk_score`` and ``risk_label``.
-
-    ``df`` holds enriched clean rows; velocity counts are taken over all of
-    them, so scope a report only after scoring.  Values are unrounded.
-    """
-    with_counts = with_customer_rows(df)
-    scored = with_counts.withColumns(
+def score_each_row(df: DataFrame, model: LinearModel, config: RuleConfig = STANDARD) -> DataFrame:
+    """Add what a row's own values decide: ``amount_score``, ``off_hours_score`` and ``ml_probability``."""
+    return df.withColumns(
         {
             "amount_score": amount_score(config),
-            "velocity_score": velocity_score(config),
             "off_hours_score": off_hours_score(config),
             "ml_probability": probability(model),
         }
     )
+
+
+def blend_scores(df: DataFrame, config: RuleConfig = STANDARD) -> DataFrame:
+    """Add the velocity score, counted over all of ``df``, and the blended score and label.
+
+    ``df`` comes from :func:`score_each_row`; it no longer needs the model's features.
+    """
+    scored = with_customer_rows(df).withColumn("velocity_score", velocity_score(config))
     scored = scored.withColumn("rule_risk", rule_risk("amount_score", "velocity_score", "off_hours_score"))
     scored = scored.withColumn("final_risk_score", hybrid_score("rule_risk", "ml_probability", config))
     return scored.withColumn("risk_label", risk_label("final_risk_score", config))
 
 
+def score_rows(df: DataFrame, model: LinearModel, config: RuleConfig = STANDARD) -> DataFrame:
+    """Add rule scores, ``rule_risk``, ``ml_probability``, ``final_risk_score`` and ``risk_label``.
+
+    ``df`` holds enriched clean rows; velocity counts are taken over all of
+    them, so scope a report only after scoring.  Values are unrounded.
+    """
+    return blend_scores(score_each_row(df, model, config), config)
+
+
 def score_transactions(
     df: DataFrame,
     model: LinearModel,

@@ -8,12 +8,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardrisk.config import LinearModel, RuleConfig
+from cardrisk.config import V_COLUMNS, LinearModel, RuleConfig
 from cardrisk.operators.enrich import enrich_transactions
 from cardrisk.operators.model import load_model
 from cardrisk.operators.quality import clean_transactions
 from cardrisk.operators.rules import load_config
-from cardrisk.operators.scoring import score_rows
+from cardrisk.operators.scoring import blend_scores, score_each_row
+from cardrisk.session import reliable_checkpoint
 from cardrisk.sources.tables import read_risk_configs, read_risk_models, read_transactions
 
 STANDARD_MODEL_ID = 1
@@ -44,7 +45,18 @@ def scored_feed(
     model_id: int = STANDARD_MODEL_ID,
     config_id: int = STANDARD_CONFIG_ID,
 ) -> DataFrame:
-    """Enriched clean rows with rule scores, model probability, final score and label."""
+    """Clean rows with rule scores, model probability, final score and label, without the V features.
+
+    The features serve only the probability.  What is left of each row is written
+    once to the checkpoint folder; the rows and the customers' row counts are both
+    read from there, so the feed is scanned and cleaned once.
+    """
     model = stored_model(spark, data_dir, model_id)
     config = stored_config(spark, data_dir, config_id)
-    return score_rows(enriched_feed(spark, data_dir), model, config)
+    rows = score_each_row(enriched_feed(spark, data_dir), model, config).drop(*V_COLUMNS)
+    return blend_scores(reliable_checkpoint(rows), config)
+
+
+def scored_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scored feed written once, for reports that read it several times."""
+    return reliable_checkpoint(scored_feed(spark, data_dir))

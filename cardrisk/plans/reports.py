@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardrisk.config import DEFAULT_THRESHOLD
 from cardrisk.operators import insights, metrics
-from cardrisk.plans.common import clean_feed, scored_feed
+from cardrisk.plans.common import clean_feed, scored_feed, scored_table
 
 DEFAULT_SELECTION = ("MRC_007", "MRC_042", "MRC_311")
 
@@ -58,12 +58,12 @@ def high_risk_transactions(spark: SparkSession, data_dir: str, threshold: float
 
 def top_high_risk(spark: SparkSession, data_dir: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """The 200 riskiest flagged rows with the flagged total."""
-    return metrics.top_high_risk(scored_feed(spark, data_dir), threshold)
+    return metrics.top_high_risk(scored_table(spark, data_dir), threshold)
 
 
 def all_metrics(spark: SparkSession, data_dir: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Total, per-merchant and per-day figures in one pass."""
-    return metrics.all_metrics(scored_feed(spark, data_dir), threshold)
+    return metrics.all_metrics(scored_table(spark, data_dir), threshold)
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,17 +98,17 @@ def merchant_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def risk_insights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four findings about the scored feed."""
-    return insights.risk_insights(scored_feed(spark, data_dir))
+    return insights.risk_insights(scored_table(spark, data_dir))
 
 
 def insight_top_merchant(spark: SparkSession, data_dir: str) -> DataFrame:
     """The riskiest-merchant finding."""
-    return insights.insight_top_merchant(scored_feed(spark, data_dir))
+    return insights.insight_top_merchant(scored_table(spark, data_dir))
 
 
 def insight_risk_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The risk-trend finding."""
-    return insights.insight_risk_trend(scored_feed(spark, data_dir))
+    return insights.insight_risk_trend(scored_table(spark, data_dir))
 
 
 def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,35 +9,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cardrisk.operators import scopes
-from cardrisk.plans.common import scored_feed
+from cardrisk.plans.common import scored_table
 from cardrisk.sources.tables import read_report_requests
 
 
 def scoped_kpis_by_request(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline KPIs per request scope and threshold."""
-    return scopes.scope_kpis(scored_feed(spark, data_dir), read_report_requests(spark, data_dir))
+    return scopes.scope_kpis(scored_table(spark, data_dir), read_report_requests(spark, data_dir))
 
 
 def merchant_ranking_by_request(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merchant ranking within each request's scope."""
-    return scopes.merchant_ranking_by_request(scored_feed(spark, data_dir), read_report_requests(spark, data_dir))
+    return scopes.merchant_ranking_by_request(scored_table(spark, data_dir), read_report_requests(spark, data_dir))
 
 
 def daily_risk_trend_by_request(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily risk trend within each request's scope."""
-    return scopes.scope_daily(scored_feed(spark, data_dir), read_report_requests(spark, data_dir))
+    return scopes.scope_daily(scored_table(spark, data_dir), read_report_requests(spark, data_dir))
 
 
 def risk_histogram_by_request(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score histogram per request scope."""
-    return scopes.risk_histogram_by_request(scored_feed(spark, data_dir), read_report_requests(spark, data_dir))
+    return scopes.risk_histogram_by_request(scored_table(spark, data_dir), read_report_requests(spark, data_dir))
 
 
 def top_high_risk_by_request(spark: SparkSession, data_dir: str) -> DataFrame:
     """Review queue per request: top flagged rows of its scope with the flagged total."""
-    return scopes.top_high_risk_by_request(scored_feed(spark, data_dir), read_report_requests(spark, data_dir))
+    return scopes.top_high_risk_by_request(scored_table(spark, data_dir), read_report_requests(spark, data_dir))
 
 
 def insights_by_request(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four findings per request scope."""
-    return scopes.insights_by_request(scored_feed(spark, data_dir), read_report_requests(spark, data_dir))
+    return scopes.insights_by_request(scored_table(spark, data_dir), read_report_requests(spark, data_dir))

@@ -19,6 +19,8 @@ from cardrisk.config import NULL_TOKENS, REQUIRED_COLUMNS, V_COLUMNS
 NOTE = "note"
 PARSED_COLUMNS = ("Time", *V_COLUMNS, "Amount", "Class")
 HAS_NOTE = "_has_note"
+# A decimal number with an optional exponent, or infinity.
+NUMBER = r"^[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:inf|infinity))$"
 
 
 def strip_line(line: Column | str = "line") -> Column:
@@ -48,9 +50,8 @@ def is_null_token(cell: Column) -> Column:
 def to_double(cell: Column) -> Column:
     """A cell as a double: null tokens and unparseable text (such as '1,234.50') become null."""
     trimmed = F.trim(cell)
-    return F.when(is_null_token(cell) | is_null_token(trimmed), F.lit(None).cast("double")).otherwise(
-        trimmed.try_cast("double")
-    )
+    number = trimmed.rlike(NUMBER)  # a cast alone would also take suffixed and hexadecimal numbers
+    return F.when(number & ~is_null_token(cell) & ~is_null_token(trimmed), trimmed.try_cast("double"))
 
 
 def file_headers(lines: DataFrame, width: int | None = None) -> DataFrame:
@@ -63,7 +64,8 @@ def file_headers(lines: DataFrame, width: int | None = None) -> DataFrame:
     first = lines.where(F.col("line_no") == 1).select(
         "file_name", "landed_at", split_cells(strip_line(), width).alias("_cells")
     )
-    header = F.filter("_cells", lambda c: c.isNotNull())
+    # a blank header field keeps its place, or the columns after it would shift
+    header = F.transform("_cells", lambda c: F.coalesce(c, F.lit("")))
     required = F.array(*[F.lit(c) for c in REQUIRED_COLUMNS])
     return first.select(
         "file_name",
