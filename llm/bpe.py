@@ -33,7 +33,7 @@ from tokenizers import Tokenizer
 #: Words whose encodings a task keeps; beyond it the memory is emptied and filled again.
 CACHED_WORDS = 400_000
 #: Characters of text whose words form one trie.
-GROUP_CHARACTERS = 16_000_000
+GROUP_CHARACTERS = 4_000_000
 #: Characters below this one need no canonical composition and have simple lower-case forms.
 SIMPLE = "ɐ"
 SPACES = regex.compile(r"[\t-\r \x85\xa0  -     　]+")
@@ -229,14 +229,27 @@ def _encoder(definition: str) -> WordEncoder:
     return _ENCODERS[key]
 
 
+def _portions(batches: Iterator[pd.Series]) -> Iterator[list[str | None]]:
+    """The texts of all batches in portions of limited size, so that a worker never holds a whole batch's tokens."""
+    for batch in batches:
+        held, size = [], 0
+        for text in batch:
+            held.append(text)
+            size += len(text or "")
+            if size >= GROUP_CHARACTERS:
+                yield held
+                held, size = [], 0
+        yield held
+
+
 def encode(text: Column, definition: str) -> Column:
     """The token ids of ``text`` as an array of integers; null counts as the empty text."""
 
     @F.pandas_udf("array<int>")
     def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder = _encoder(definition)
-        for batch in batches:
-            yield pd.Series([np.frombuffer(x, "<i4") for x in encoder.encode_batch(batch.tolist())], dtype=object)
+        for texts in _portions(batches):
+            yield pd.Series([np.frombuffer(x, "<i4") for x in encoder.encode_batch(texts)], dtype=object)
 
     return ids(text)
 
@@ -262,8 +275,8 @@ def tokenise(text: Column, definition: str, with_ids: bool = True) -> Column:
     @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string" + ", ids array<int>" * with_ids)
     def digests(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         encoder = _encoder(definition)
-        for batch in batches:
-            encoded = encoder.encode_batch(batch.tolist())
+        for texts in _portions(batches):
+            encoded = encoder.encode_batch(texts)
             found = pd.DataFrame(
                 {
                     "n_tokens": [len(x) // 4 for x in encoded],
