@@ -16,9 +16,10 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import regex
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardrisk.functions.ranking import top_k_per_group
 from llm.common import fold
 
 WINDOW = 256
@@ -130,8 +131,7 @@ def fit(docs: DataFrame, sample: int = SAMPLE) -> ByteNetwork | None:
     known = docs.where("text is not null and lang is not null and text <> ''").select(
         "lang", hashed.alias("hash"), F.substring("text", start, F.lit(WINDOW)).alias("part")
     )
-    order = Window.partitionBy("lang").orderBy("hash")
-    rows = known.withColumn("n", F.row_number().over(order)).where(F.col("n") <= sample).select("lang", "part").collect()
+    rows = top_k_per_group(known, ["lang"], [F.col("hash"), F.col("part")], sample, ["hash"]).select("lang", "part").collect()
     if not rows:
         return None
     languages = tuple(sorted({r.lang for r in rows}))
