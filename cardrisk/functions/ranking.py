@@ -4,7 +4,7 @@ A window with no partition key moves every row into one task.  Instead the
 rows are range-partitioned on the sort key (balanced, sampled boundaries),
 each task computes running sums over its own sorted slice, and the per-slice
 totals -- one small row per (slice, group) -- are turned into offsets that
-are broadcast back.  The ranged frame is checkpointed so that both passes
+are joined back.  The ranged frame is checkpointed so that both passes
 see the same slices.
 """
 
@@ -12,10 +12,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cardrisk.session import reliable_checkpoint
 
@@ -56,26 +54,9 @@ def running_sum_before(
         _PID, *group_cols, F.coalesce(F.sum("_slice_total").over(prior), F.lit(0)).cast("long").alias("_offset")
     )
 
-    local_schema = T.StructType(ranged.schema.fields + [T.StructField(_LOCAL, T.LongType(), False)])
-
-    def local_running(batches):
-        carry: dict = {}
-        for pdf in batches:
-            w = pdf["_w"].astype("int64")
-            if group_cols:
-                key = pd.Series(list(zip(*[pdf[g] for g in group_cols])), index=pdf.index)
-            else:
-                key = pd.Series(0, index=pdf.index)
-            base = key.map(lambda k: carry.get(k, 0)).astype("int64")
-            before = w.groupby(key).cumsum() - w + base
-            pdf[_LOCAL] = before.astype("int64")
-            ends = (before + w).groupby(key).last()
-            for k, v in ends.items():
-                carry[k] = int(v)
-            yield pdf
-
-    local = ranged.mapInPandas(local_running, local_schema)
-    joined = local.join(F.broadcast(offsets), on=[_PID, *group_cols], how="left")
+    own = Window.partitionBy(_PID, *group_cols).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    local = ranged.withColumn(_LOCAL, F.coalesce(F.sum("_w").over(own), F.lit(0)))
+    joined = local.join(offsets, on=[_PID, *group_cols], how="left")
     return joined.withColumn(out_col, (F.col("_offset") + F.col(_LOCAL)).cast("long")).drop(
         _PID, _LOCAL, "_offset", "_w"
     )

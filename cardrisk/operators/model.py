@@ -1,4 +1,4 @@
-"""The logistic fraud model: class weights, training with MLlib, and scoring.
+"""The logistic fraud model: class weights, training and scoring.
 
 Scoring is a plain column expression ``1 / (1 + exp(-(b + sum w_i x_i)))``
 with the coefficients as literals, so it runs inside whole-stage codegen and
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from cardrisk.config import FEATURE_COLUMNS, V_COLUMNS, LinearModel
 from cardrisk.functions.expressions import nan_to_null
+from cardrisk.functions.ranking import running_sum_before
 from cardrisk.operators.features import amount_moments, scaled_amount, scaler_divisor
 
 # Largest absolute change in coefficients accepted as convergence of the fit,
@@ -85,6 +86,54 @@ def probability(model: LinearModel) -> Column:
     return nan_to_null(F.lit(1.0) / (F.lit(1.0) + F.exp(-z)))
 
 
+def with_reasons(df: DataFrame, model: LinearModel, most: int = 3) -> DataFrame:
+    """Add ``reasons``: the terms that raise the predictor most, as (term, term_value, contribution).
+
+    A term's contribution is its weight times its value; only positive ones
+    count, the largest first, and equal ones in the order of the standard features.
+    """
+    value = {name: F.col(name) for name in V_COLUMNS} | {"Amount_scaled": scaled_amount(model.amount_mean, model.amount_std)}
+    weight = dict(zip(model.features, model.weights))
+    terms = [
+        F.struct(
+            (-F.lit(float(weight[name])) * value[name]).alias("order"),
+            F.lit(place).alias("place"),
+            F.lit(name).alias("term"),
+            value[name].cast("double").alias("term_value"),
+            (F.lit(float(weight[name])) * value[name]).alias("contribution"),
+        )
+        for place, name in enumerate(FEATURE_COLUMNS)
+    ]
+    raising = F.filter(F.array(*terms), lambda t: t["contribution"] > 0)
+    kept = F.slice(F.sort_array(raising), 1, most)
+    return df.withColumn("reasons", F.transform(kept, lambda t: F.struct(t["term"], t["term_value"], t["contribution"])))
+
+
+def calibration(probabilities: DataFrame, deciles: int = 10) -> DataFrame:
+    """Predicted and observed fraud rates by probability decile of each model.
+
+    ``probabilities`` holds model_id, ml_probability and Class.  Equal
+    probabilities share a decile, so rows are first reduced to one for each
+    distinct probability, and running sums over these tell the decile.
+    """
+    known = nan_to_null(F.col("ml_probability")).isNotNull()
+    equal = probabilities.where(known).groupBy("model_id", "ml_probability").agg(
+        F.count(F.lit(1)).alias("_rows"), F.count_if(F.col("Class") == 1).alias("_frauds")
+    )
+    placed = running_sum_before(equal, [F.col("ml_probability").asc()], "_rows", ["model_id"], "_before")
+    sizes = equal.groupBy("model_id").agg(F.sum("_rows").alias("_n"))
+    upto = (F.col("_before") + F.col("_rows")) * deciles
+    placed = placed.join(sizes, "model_id").withColumn("decile", ((upto - 1 - F.pmod(upto - 1, F.col("_n"))) / F.col("_n") + 1).cast("int"))
+    return placed.groupBy("model_id", "decile").agg(
+        F.sum("_rows").alias("transaction_count"),
+        F.sum("_frauds").alias("fraud_count"),
+        F.min("ml_probability").alias("min_probability"),
+        F.max("ml_probability").alias("max_probability"),
+        (F.sum(F.col("ml_probability") * F.col("_rows")) / F.sum("_rows")).alias("predicted_rate"),
+        (F.sum("_frauds") / F.sum("_rows")).alias("observed_rate"),
+    )
+
+
 def predict_fraud_probability(df: DataFrame, model: LinearModel) -> DataFrame:
     """Add ``ml_probability`` under a given model."""
     return df.withColumn("ml_probability", probability(model))

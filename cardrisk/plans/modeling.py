@@ -90,3 +90,11 @@ def model_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact ROC AUC of every stored model on the clean rows."""
     probs = model_probabilities(spark, data_dir)
     return model.roc_auc(probs, "ml_probability", "Class", ["model_id"]).orderBy("model_id")
+
+
+def model_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted against observed fraud rate by probability decile of every stored model.
+
+    Balanced class weights leave the models uncalibrated; this shows by how much.
+    """
+    return model.calibration(model_probabilities(spark, data_dir))

@@ -10,10 +10,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cardrisk.config import DEFAULT_THRESHOLD
+from cardrisk.config import DEFAULT_THRESHOLD, V_COLUMNS
 from cardrisk.operators import insights, metrics
-from cardrisk.plans.common import clean_feed, scored_feed, scored_table
+from cardrisk.operators.model import with_reasons
+from cardrisk.operators.scoring import blend_scores, score_each_row
+from cardrisk.plans.common import clean_feed, enriched_feed, scored_feed, scored_table, stored_config, stored_model
+from cardrisk.session import reliable_checkpoint
 
 DEFAULT_SELECTION = ("MRC_007", "MRC_042", "MRC_311")
 
@@ -124,3 +128,12 @@ def approx_distinct_customers_by_merchant(spark: SparkSession, data_dir: str) ->
 def approx_amount_quantiles_by_merchant(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median and 99th percentile of Amount per merchant, over clean rows."""
     return metrics.approx_amount_quantiles_by_merchant(clean_feed(spark, data_dir))
+
+
+def flag_reasons(spark: SparkSession, data_dir: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """For each flagged transaction, the features that raise its fraud probability most, for its reviewer."""
+    model, config = stored_model(spark, data_dir), stored_config(spark, data_dir)
+    rows = with_reasons(score_each_row(enriched_feed(spark, data_dir), model, config), model).drop(*V_COLUMNS)
+    flagged = blend_scores(reliable_checkpoint(rows), config).where(F.col("final_risk_score") >= threshold)
+    reasons = flagged.select("txn_id", "received_at", F.posexplode("reasons").alias("place", "reason"))
+    return reasons.select("txn_id", "received_at", (F.col("place") + 1).alias("rank"), "reason.*")
