@@ -171,19 +171,19 @@ def _evidence(toxic: list[set[str]], harmless: list[set[str]]) -> set[str]:
     """Runs of LENGTH letters that many toxic texts have and no harmless one.
 
     Near copies of one text would lend weight to any of its words, so texts are
-    counted by their smallest run hashes, of which near copies share some.
+    counted by their smallest word hashes, which near copies mostly share.
     """
     runs = lambda words: {w[i : i + LENGTH] for w in words for i in range(len(w) - LENGTH + 1)}
     clean = set().union(*map(runs, harmless)) if harmless else set()
     seen: dict[str, list[tuple[int, ...]]] = {}
     for words in toxic:
         own = runs(words)
-        hashes = np.array([zlib.crc32(run.encode()) for run in own] or [0], np.uint32)
+        hashes = np.array([zlib.crc32(word.encode()) for word in words] or [0], np.uint32)
         marks = tuple(int((hashes * np.uint32(factor)).min()) for factor in (1, 2654435761, 2246822519, 3266489917))
         for run in own - clean:
             seen.setdefault(run, []).append(marks)
     least = max(3, len(toxic) // 60)
-    return {run for run, marks in seen.items() if len(marks) >= least and min(len(set(m)) for m in zip(*marks)) >= least}
+    return {run for run, marks in seen.items() if len(marks) >= least and max(len(set(m)) for m in zip(*marks)) >= least}
 
 
 def _machine(kernel: np.ndarray, between: np.ndarray, labels: np.ndarray, times: np.ndarray) -> np.ndarray:
