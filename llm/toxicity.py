@@ -225,6 +225,11 @@ def train(texts: list[str], toxic: list[bool], seed: int = 7) -> ToxicityModel |
                 found[run][word] += 1
     insults = sorted(texts_with)
     typical = sorted({word for words_ in found.values() for word, _ in sorted(words_.items(), key=lambda x: (-x[1], x[0]))[:TYPICAL]})
+    # the same with a letter put in, so that this alone does not hide an insult
+    for word in typical:
+        for place in range(1, len(word)):
+            texts_with[word[:place] + chr(97 + int(rng.integers(26))) + word[place:]] += max(1, texts_with[word] // len(word))
+    insults = sorted(texts_with)
     clean = sorted(set().union(*good))
     examples = [clean[i] for i in rng.permutation(len(clean))[:12_000]]
     pick = lambda items, n: [items[i] for i in rng.permutation(len(items))[:n]]
