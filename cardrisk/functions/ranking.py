@@ -28,17 +28,19 @@ def running_sum_before(
     group_cols: Sequence[str] = (),
     out_col: str = "sum_before",
     slices: int | None = None,
+    sum_type: str = "long",
 ) -> DataFrame:
     """Add ``out_col``: the sum of ``value_col`` (or the row count) over rows before this one.
 
     Rows are ordered by ``order`` within each group of ``group_cols``; the
-    order should be total (unique), so "before" is well defined.
+    order should be total (unique), so "before" is well defined.  Sums are
+    exact: ``sum_type`` is ``long``, or a decimal for larger values.
     """
     group_cols = list(group_cols)
     spark = df.sparkSession
     if slices is None:
         slices = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
-    value = F.col(value_col).cast("long") if value_col else F.lit(1).cast("long")
+    value = F.col(value_col).cast(sum_type) if value_col else F.lit(1).cast(sum_type)
     sort_keys = [F.col(g).asc_nulls_first() for g in group_cols] + list(order)
     ranged = (
         df.withColumn("_w", value)
@@ -51,13 +53,13 @@ def running_sum_before(
     totals = ranged.groupBy(_PID, *group_cols).agg(F.sum("_w").alias("_slice_total"))
     prior = Window.partitionBy(*(group_cols or [F.lit(1)])).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
-        _PID, *group_cols, F.coalesce(F.sum("_slice_total").over(prior), F.lit(0)).cast("long").alias("_offset")
+        _PID, *group_cols, F.coalesce(F.sum("_slice_total").over(prior), F.lit(0)).cast(sum_type).alias("_offset")
     )
 
     own = Window.partitionBy(_PID, *group_cols).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.withColumn(_LOCAL, F.coalesce(F.sum("_w").over(own), F.lit(0)))
     joined = local.join(offsets, on=[_PID, *group_cols], how="left")
-    return joined.withColumn(out_col, (F.col("_offset") + F.col(_LOCAL)).cast("long")).drop(
+    return joined.withColumn(out_col, (F.col("_offset") + F.col(_LOCAL)).cast(sum_type)).drop(
         _PID, _LOCAL, "_offset", "_w"
     )
 

@@ -11,6 +11,8 @@ joined with null-safe equality.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -199,16 +201,19 @@ def risk_histogram_by_request(scored: DataFrame, requests: DataFrame, bins: int
     )
 
 
-def top_high_risk_by_request(scored: DataFrame, requests: DataFrame, size: int = REVIEW_QUEUE_SIZE) -> DataFrame:
+def top_high_risk_by_request(
+    scored: DataFrame, requests: DataFrame, size: int = REVIEW_QUEUE_SIZE, details: Sequence[str] = ()
+) -> DataFrame:
     """Per request, the ``size`` riskiest scope rows at or above its threshold, with the flagged total.
 
     The first ``size`` rows of any scope lie among the first ``size`` rows of
     its merchants, so candidates are each merchant's top ``size`` (a salted,
     exact top-k) plus the overall top ``size`` for "all merchants" scopes.
+    ``details`` names further columns of the scored rows to return.
     """
     reqs = distinct_requests(requests)
     keys = scope_keys(reqs)
-    cols = ["txn_id", "received_at", "merchant_id", SCORE, "risk_label"]
+    cols = ["txn_id", "received_at", "merchant_id", SCORE, "risk_label", *details]
     rows = scored.where(F.col(SCORE).isNotNull()).select(*cols)
     per_merchant = top_k_per_group(rows, ["merchant_id"], review_order(), size, ["txn_id", "received_at"])
     overall = top_k_per_group(rows, [], review_order(), size, ["txn_id", "received_at"])
@@ -220,7 +225,7 @@ def top_high_risk_by_request(scored: DataFrame, requests: DataFrame, size: int =
     top = flagged.withColumn("rank", F.row_number().over(w).cast("long")).where(F.col("rank") <= size)
     totals = scope_kpis(scored, requests).select("request_id", F.col("high_risk_count").alias("total_flagged"))
     return top.join(totals, "request_id", "inner").select(
-        "request_id", "rank", "txn_id", "received_at", "merchant_id", SCORE, "risk_label", "total_flagged"
+        "request_id", "rank", "txn_id", "received_at", "merchant_id", SCORE, "risk_label", *details, "total_flagged"
     )
 
 
@@ -232,3 +237,48 @@ def insights_by_request(scored: DataFrame, requests: DataFrame) -> DataFrame:
     trend = insights.trend_ends(scope_daily(scored, requests), ["request_id"])
     stats = kpis.join(top, "request_id", "left").join(trend, "request_id", "left")
     return insights.findings(reqs.select("request_id"), stats, ["request_id"])
+
+
+def _report_rows(frame: DataFrame, section: str, item: Column, metrics: Sequence[str]) -> DataFrame:
+    """A row (request_id, section, item, metric, value, text) for each metric of each row of ``frame``."""
+    types = dict(frame.dtypes)
+
+    def cell(name: str) -> Column:
+        column, value, text = F.col(name), F.lit(None).cast("double"), F.lit(None).cast("string")
+        if types[name].startswith("timestamp"):
+            text = F.date_format(column, "yyyy-MM-dd HH:mm:ss.SSSSSS")
+        elif types[name] == "string" or name == "txn_id":
+            text = column.cast("string")  # an id is a name, and a double would round a large one
+        else:
+            value = column.cast("double")
+        return F.struct(F.lit(name).alias("metric"), value.alias("value"), text.alias("text"))
+
+    cells = F.explode(F.array(*[cell(name) for name in metrics])).alias("cell")
+    return frame.select("request_id", F.lit(section).alias("section"), item.cast("string").alias("item"), cells).select(
+        "request_id", "section", "item", "cell.*"
+    )
+
+
+def scoped_report(scored: DataFrame, requests: DataFrame) -> DataFrame:
+    """The whole risk report of every request as one long table.
+
+    Sections are ``kpis``, ``findings``, ``histogram``, ``trend``, ``ranking``
+    and ``queue``; ``item`` is the row within a section, and each of its
+    figures has a row, numbers in ``value`` and everything else in ``text``.
+    ``scored`` is read by every section, so pass a written table.
+    """
+    thresholds = distinct_requests(requests).select("request_id", "threshold")
+    details = ["transaction_time", "customer_id", "Amount", "rule_risk", "ml_probability", "Class"]
+    sections = [
+        ("kpis", F.lit("all"), scope_kpis(scored, requests).join(thresholds, "request_id"), ()),
+        ("findings", F.col("position"), insights_by_request(scored, requests), ("position", "message")),
+        ("histogram", F.col("bin"), risk_histogram_by_request(scored, requests), ("bin",)),
+        ("trend", F.col("date"), scope_daily(scored, requests), ("date",)),
+        ("ranking", F.col("merchant_id"), merchant_ranking_by_request(scored, requests), ("merchant_id",)),
+        ("queue", F.col("rank"), top_high_risk_by_request(scored, requests, details=details), ("rank", "received_at")),
+    ]
+    report = None
+    for name, item, frame, other in sections:
+        rows = _report_rows(frame, name, item, [c for c in frame.columns if c not in ("request_id", *other)])
+        report = rows if report is None else report.unionByName(rows)
+    return report

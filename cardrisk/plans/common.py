@@ -44,16 +44,19 @@ def scored_feed(
     data_dir: str,
     model_id: int = STANDARD_MODEL_ID,
     config_id: int = STANDARD_CONFIG_ID,
+    keep_features: bool = False,
 ) -> DataFrame:
-    """Clean rows with rule scores, model probability, final score and label, without the V features.
+    """Clean rows with rule scores, model probability, final score and label.
 
-    The features serve only the probability.  What is left of each row is written
+    The V features serve only the probability and are dropped, unless ``keep_features``.  What is left of each row is written
     once to the checkpoint folder; the rows and the customers' row counts are both
     read from there, so the feed is scanned and cleaned once.
     """
     model = stored_model(spark, data_dir, model_id)
     config = stored_config(spark, data_dir, config_id)
-    rows = score_each_row(enriched_feed(spark, data_dir), model, config).drop(*V_COLUMNS)
+    rows = score_each_row(enriched_feed(spark, data_dir), model, config)
+    if not keep_features:
+        rows = rows.drop(*V_COLUMNS)
     return blend_scores(reliable_checkpoint(rows), config)
 
 

@@ -16,11 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from cardrisk.operators.enrich import enrich_transactions
 from cardrisk.operators.model import coefficients_frame, model_record
 from cardrisk.operators.quality import audit_from_groups, clean_from_groups, feed_groups, quarantine_rejected_rows, validate_schema
+from cardrisk.operators.scopes import scoped_report
 from cardrisk.operators.scoring import score_transactions
-from cardrisk.plans.common import stored_config, stored_model
+from cardrisk.plans.common import scored_feed, stored_config, stored_model
 from cardrisk.plans.feeds import clean_landed_rows, score_landed_rows
 from cardrisk.sources import feed_files
-from cardrisk.sources.tables import read_feed_lines, read_transactions
+from cardrisk.sources.tables import read_feed_lines, read_report_requests, read_transactions
 
 SCORED_FEED_COLUMNS_EXTRA = ("rule_risk", "ml_probability", "final_risk_score", "risk_label")
 
@@ -54,6 +55,15 @@ def run_score_card_feed(
     return paths
 
 
+def run_scoped_report(spark: SparkSession, data_dir: str, output_dir: str) -> dict[str, str]:
+    """Write the scored table and, from it, the report of every analyst request."""
+    paths = {name: os.path.join(output_dir, name) for name in ("scored", "report")}
+    scored_feed(spark, data_dir).write.mode("overwrite").parquet(paths["scored"])
+    report = scoped_report(spark.read.parquet(paths["scored"]), read_report_requests(spark, data_dir))
+    report.write.mode("overwrite").parquet(paths["report"])
+    return paths
+
+
 def run_score_landed_files(spark: SparkSession, data_dir: str, output_dir: str, config_id: int = 1) -> dict[str, str]:
     """Landed CSV files to a scored table: parse, quarantine invalid files, clean, train, score.
 

@@ -41,3 +41,8 @@ def top_high_risk_by_request(spark: SparkSession, data_dir: str) -> DataFrame:
 def insights_by_request(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four findings per request scope."""
     return scopes.insights_by_request(scored_table(spark, data_dir), read_report_requests(spark, data_dir))
+
+
+def scoped_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """KPIs, findings, histogram, trend, ranking and review queue of every request in one long table."""
+    return scopes.scoped_report(scored_table(spark, data_dir), read_report_requests(spark, data_dir))
