@@ -8,8 +8,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardrisk.config import REQUIRED_COLUMNS
-from cardrisk.functions.expressions import any_null_or_nan
 from cardrisk.operators.enrich import assign_synthetic_ids, derive_transaction_time
 from cardrisk.operators.model import probability, train_fraud_model
 from cardrisk.operators.quality import clean_from_groups, feed_groups
@@ -42,20 +40,20 @@ def feed_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_files.feed_file_audit(read_feed_lines(spark, data_dir))
 
 
-def clean_landed_rows(parsed: DataFrame) -> DataFrame:
-    """Clean parsed file rows: nulls, duplicates (all columns but file and line), amounts, labels.
+def landed_groups(parsed: DataFrame) -> DataFrame:
+    """Parsed file rows grouped by content, from which both the clean rows and their audit follow.
 
     A file's note takes part in the null test only when its header has a
     note column; the smallest (file_name, line_no) of each duplicate set stays.
     """
-    null_test = any_null_or_nan([(c, "double") for c in REQUIRED_COLUMNS]) | (
-        F.col(feed_files.HAS_NOTE) & F.col(feed_files.NOTE).isNull()
-    )
-    rows = parsed.drop("_valid")
-    # Rows that fail the null test are masked together; the flag column is set
-    # explicitly, so the generic null test of the grouping is not used.
-    grouped = feed_groups(rows.withColumn("_null", null_test), FILE_KEYS, null_flag="_null")
-    return clean_from_groups(grouped, rows.columns, FILE_KEYS).drop(feed_files.HAS_NOTE)
+    rows = parsed.drop("_valid").withColumn("_null", feed_files.lacks_value())
+    return feed_groups(rows, FILE_KEYS, null_flag="_null")
+
+
+def clean_landed_rows(parsed: DataFrame) -> DataFrame:
+    """Clean parsed file rows: nulls, duplicates (all columns but file and line), amounts, labels."""
+    columns = parsed.drop("_valid").columns
+    return clean_from_groups(landed_groups(parsed), columns, FILE_KEYS).drop(feed_files.HAS_NOTE)
 
 
 def score_landed_rows(clean: DataFrame, config) -> tuple[object, DataFrame]:

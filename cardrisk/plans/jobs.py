@@ -19,7 +19,7 @@ from cardrisk.operators.quality import audit_from_groups, clean_from_groups, fee
 from cardrisk.operators.scopes import scoped_report
 from cardrisk.operators.scoring import score_transactions
 from cardrisk.plans.common import scored_feed, stored_config, stored_model
-from cardrisk.plans.feeds import clean_landed_rows, score_landed_rows
+from cardrisk.plans.feeds import clean_landed_rows, landed_groups, score_landed_rows
 from cardrisk.sources import feed_files
 from cardrisk.sources.tables import read_feed_lines, read_report_requests, read_transactions
 
@@ -78,15 +78,7 @@ def run_score_landed_files(spark: SparkSession, data_dir: str, output_dir: str,
     feed_files.parse_feed_lines(lines).write.mode("overwrite").parquet(paths["parsed"])
     parsed = spark.read.parquet(paths["parsed"])
     clean = clean_landed_rows(parsed)
-    from cardrisk.config import REQUIRED_COLUMNS
-    from cardrisk.functions.expressions import any_null_or_nan
-    from pyspark.sql import functions as F
-
-    null_test = any_null_or_nan([(c, "double") for c in REQUIRED_COLUMNS]) | (
-        F.col(feed_files.HAS_NOTE) & F.col(feed_files.NOTE).isNull()
-    )
-    rows = parsed.drop("_valid")
-    audit = audit_from_groups(feed_groups(rows.withColumn("_null", null_test), ("file_name", "line_no"), null_flag="_null"))
+    audit = audit_from_groups(landed_groups(parsed))
     audit.coalesce(1).write.mode("overwrite").parquet(paths["cleaning_audit"])
     model, scored = score_landed_rows(clean, stored_config(spark, data_dir, config_id))
     model_record(spark, model).write.mode("overwrite").parquet(paths["model"])

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardrisk.config import NULL_TOKENS, REQUIRED_COLUMNS, V_COLUMNS
+from cardrisk.functions.expressions import any_null_or_nan
 
 NOTE = "note"
 PARSED_COLUMNS = ("Time", *V_COLUMNS, "Amount", "Class")
@@ -109,6 +110,11 @@ def parse_feed_lines(lines: DataFrame, keep_invalid: bool = False) -> DataFrame:
     )
 
 
+def lacks_value() -> Column:
+    """True for a parsed row with a null in a required column, or in note if its file has that column."""
+    return any_null_or_nan([(c, "double") for c in REQUIRED_COLUMNS]) | (F.col(HAS_NOTE) & F.col(NOTE).isNull())
+
+
 def ingest_feed_files(lines: DataFrame) -> DataFrame:
     """Rows of valid files: ``file_name``, ``line_no``, ``Time``, ``V1``..``V28``, ``Amount``, ``Class``, ``note``."""
     return parse_feed_lines(lines).drop(HAS_NOTE, "_valid")
@@ -143,10 +149,7 @@ def feed_file_audit(lines: DataFrame) -> DataFrame:
         (F.count(F.lit(1)) - F.countDistinct("text")).cast("long").alias("repeated_lines"),
     )
     parsed = parse_feed_lines(lines)
-    null_test = F.lit(False)
-    for name in (*PARSED_COLUMNS, NOTE):
-        null_test = null_test | F.col(name).isNull()
-    null_counts = parsed.groupBy("file_name").agg(F.count_if(null_test).cast("long").alias("rows_with_null"))
+    null_counts = parsed.groupBy("file_name").agg(F.count_if(lacks_value()).cast("long").alias("rows_with_null"))
     out = headers.join(line_counts, "file_name", "left").join(null_counts, "file_name", "left")
     valid = F.size("missing_columns") == 0
     lines_n = F.coalesce(F.col("data_lines"), F.lit(0).cast("long"))

@@ -8,7 +8,7 @@ import pytest
 
 from cardrisk.config import V_COLUMNS
 from cardrisk.operators import scopes
-from cardrisk.sources.feed_files import file_headers, ingest_feed_files
+from cardrisk.sources.feed_files import feed_file_audit, file_headers, ingest_feed_files
 
 ZEROS = ",".join(["0"] * 28)
 NAMES = ",".join(V_COLUMNS)
@@ -69,3 +69,11 @@ def test_a_null_in_a_merchant_list_selects_nothing(spark):
     assert [found[i].total_transactions for i in (1, 2, 3, 4)] == [1, 0, 3, 2]
     assert [found[i].merchants_in_scope for i in (1, 2, 3, 4)] == [1, 0, 2, 1]
     assert [found[i].high_risk_count for i in (1, 2, 3, 4)] == [1, 0, 2, 0]
+
+
+def test_the_audit_counts_a_missing_note_only_where_the_header_has_one(parsed):
+    audit = {r.file_name: (r.data_lines, r.parsed_rows, r.rows_with_null) for r in feed_file_audit(parsed[0]).collect()}
+    assert audit == {
+        "plain": (2, 2, 1), "reordered": (2, 2, 2), "blank": (1, 1, 0), "odd_numbers": (1, 1, 1),
+        "lacking": (1, 0, 0), "lacking_retry": (1, 0, 0),
+    }
