@@ -25,8 +25,8 @@ from cardrisk.operators.metrics import SCORE, histogram_bin, merchant_figures, r
 SCOPE = "scope_merchant"
 # Keys over which requests for all merchants are spread.
 ALL_KEYS = 16
-# Thresholds evaluated per pass over the scored rows.
-THRESHOLDS_PER_PASS = 256
+# Equal cells between scores 0 and 1; a score is compared only with the thresholds of its cell.
+SCORE_CELLS = 1000
 
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
@@ -78,12 +78,35 @@ def _rolled(frame: DataFrame, extra: list[str], aggs: list[Column]) -> DataFrame
     return _with_scope(rolled, "_merchant").drop("_merchant")
 
 
+def _score_cell(score: Column) -> Column:
+    """The cell of a score; the first and last cell take whatever lies outside 0 to 1."""
+    return F.floor(F.least(F.greatest(score * SCORE_CELLS, F.lit(-1.0)), F.lit(SCORE_CELLS + 1.0))).cast("int")
+
+
+def _threshold_cells(requests: DataFrame) -> DataFrame:
+    """A row for each cell of scores: the thresholds in it, and how many lie in the cells before."""
+    every = requests.sparkSession.range(-1, SCORE_CELLS + 2).select(F.col("id").cast("int").alias("_cell"), F.lit(None).cast("double").alias("threshold"))
+    cells = requests.select(_score_cell(F.col("threshold")).alias("_cell"), "threshold").unionByName(every)
+    # the window runs over one row per cell
+    before = Window.partitionBy(F.lit(1)).orderBy("_cell").rowsBetween(Window.unboundedPreceding, -1)
+    grouped = cells.groupBy("_cell").agg(F.collect_set("threshold").alias("_within"))
+    return grouped.withColumn("_before", F.coalesce(F.sum(F.size("_within")).over(before), F.lit(0)))
+
+
+def _thresholds_reached(frame: DataFrame, value: str, cells: DataFrame) -> DataFrame:
+    """Add ``_reached``: how many of the requests' thresholds are at most ``value``.
+
+    A score reaches a threshold if it reaches at least as many thresholds as that one does.
+    """
+    within = F.size(F.filter("_within", lambda t: t <= F.col(value)))
+    joined = frame.withColumn("_cell", _score_cell(F.col(value))).join(cells, "_cell")
+    return joined.withColumn("_reached", F.col("_before") + within).drop("_cell", "_within", "_before")
+
+
 def scope_kpis(scored: DataFrame, requests: DataFrame) -> DataFrame:
     """Per request: merchants in scope, volume, mean score, fraud rate and high-risk count."""
     reqs = distinct_requests(requests)
     keys = scope_keys(reqs)
-    spark = scored.sparkSession
-
     partial = _rolled(
         scored,
         [],
@@ -104,34 +127,23 @@ def scope_kpis(scored: DataFrame, requests: DataFrame) -> DataFrame:
         F.try_divide(F.sum("_class_sum"), F.sum("_class_n").cast("double")).alias("fraud_rate"),
     )
 
-    thresholds = sorted({float(r[0]) for r in reqs.select("threshold").distinct().collect()})
-    flagged_frames = []
-    for start in range(0, len(thresholds), THRESHOLDS_PER_PASS):
-        chunk = thresholds[start : start + THRESHOLDS_PER_PASS]
-        ts = F.array(*[F.lit(t) for t in chunk])
-        bucket = F.size(F.filter(ts, lambda t: t <= F.col(SCORE)))
-        counts = _rolled(
-            scored.where(F.col(SCORE).isNotNull()).withColumn("_bucket", bucket),
-            ["_bucket"],
-            [F.count(F.lit(1)).cast("long").alias("_rows")],
-        )
-        idx = spark.createDataFrame([(t, i + 1) for i, t in enumerate(chunk)], "threshold double, _idx int")
-        req_idx = reqs.join(F.broadcast(idx), "threshold", "inner").select("request_id", "_idx")
-        scoped = _on_scope(keys.join(req_idx, "request_id"), counts)
-        flagged_frames.append(
-            scoped.where(F.col("_bucket") >= F.col("_idx"))
-            .groupBy("request_id")
-            .agg(F.sum("_rows").cast("long").alias("high_risk_count"))
-        )
-    flagged = flagged_frames[0] if flagged_frames else None
-    for f in flagged_frames[1:]:
-        flagged = flagged.unionByName(f)
-
-    out = reqs.select("request_id").join(per_request, "request_id", "left").join(merchants, "request_id", "left")
-    if flagged is not None:
-        out = out.join(flagged, "request_id", "left")
-    else:
-        out = out.withColumn("high_risk_count", F.lit(None).cast("long"))
+    cells = _threshold_cells(reqs)
+    counts = _rolled(
+        _thresholds_reached(scored.where(F.col(SCORE).isNotNull()).select("merchant_id", SCORE), SCORE, cells),
+        ["_reached"],
+        [F.count(F.lit(1)).cast("long").alias("_rows")],
+    )
+    least = _thresholds_reached(reqs.select("request_id", "threshold"), "threshold", cells)
+    scoped = _on_scope(keys.join(least.select("request_id", F.col("_reached").alias("_least")), "request_id"), counts)
+    flagged = (
+        scoped.where(F.col("_reached") >= F.col("_least"))
+        .groupBy("request_id")
+        .agg(F.sum("_rows").cast("long").alias("high_risk_count"))
+    )
+
+    out = reqs.select("request_id")
+    for figures in (per_request, merchants, flagged):
+        out = out.join(figures, "request_id", "left")
     zero = F.lit(0).cast("long")
     return out.select(
         "request_id",
