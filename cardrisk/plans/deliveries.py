@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cardrisk.config import V_COLUMNS, LinearModel, RuleConfig
 from cardrisk.operators import deliveries
 from cardrisk.operators.enrich import enrich_transactions
 from cardrisk.operators.quality import clean_transactions
-from cardrisk.operators.scoring import score_rows
+from cardrisk.operators.scoring import blend_scores, score_each_row
 from cardrisk.plans.common import stored_config, stored_model
 from cardrisk.session import reliable_checkpoint
 from cardrisk.sources.tables import read_transactions
@@ -28,15 +29,22 @@ def delivery_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.delivery_corrections(read_transactions(spark, data_dir))
 
 
+def score_current(latest: DataFrame, model: LinearModel, config: RuleConfig) -> DataFrame:
+    """Clean, enrich and score a table of current transactions; velocity counts run over its rows only.
+
+    A row's own scores are computed first and written to the checkpoint folder without
+    the model's features, so ``latest`` is read once.  Pass a written or checkpointed
+    table: planned together with the merge, the null tests take Catalyst very long.
+    """
+    rows = score_each_row(enrich_transactions(clean_transactions(latest)), model, config)
+    return blend_scores(reliable_checkpoint(rows.drop(*V_COLUMNS)), config).select(*CURRENT_COLUMNS)
+
+
 def score_latest_deliveries(spark: SparkSession, data_dir: str, model_id: int = 1, config_id: int = 1) -> DataFrame:
     """Current scored state: latest delivery per transaction, cleaned, enriched and scored.
 
-    Velocity counts run over these current rows only, so label corrections
-    show in every report built on the result.
+    Label corrections show in every report built on the result.
     """
-    # The merged table is materialised once (as a merge job writes it): the
-    # velocity join reads it twice and its plan stays small.
+    # The merged rows are materialised before cleaning, which keeps the plan small.
     latest = reliable_checkpoint(deliveries.upsert_transactions(read_transactions(spark, data_dir)))
-    current = enrich_transactions(clean_transactions(latest))
-    scored = score_rows(current, stored_model(spark, data_dir, model_id), stored_config(spark, data_dir, config_id))
-    return scored.select(*CURRENT_COLUMNS)
+    return score_current(latest, stored_model(spark, data_dir, model_id), stored_config(spark, data_dir, config_id))
