@@ -7,8 +7,8 @@ Characters that are no letters are skipped inside a word, and letters that stand
 alone one after the other count as one word.
 
 The machine is trained on labelled texts.  In a toxic text only some words are to
-blame; those that hold letter runs found in many toxic texts and in no other are
-taken as its evidence.  The Nyström method maps each word to its kernel values
+blame; which ones follows from how much more often they stand in toxic than in
+harmless texts, and from what else could explain the labels of their texts.  The Nyström method maps each word to its kernel values
 with landmark words, in which a linear machine is fitted.  Because the kernel's
 features can be listed, the fitted machine folds into one weight for each
 subsequence, and scoring a text is a sum of weights along its words: the score of
@@ -40,8 +40,16 @@ DECAY = 0.5
 #: Labelled texts of each class from which the machine learns, and the length up to which they are used.
 SAMPLE = 1200
 SAMPLE_CHARACTERS = 20_000
-#: For each letter run that marks insults, the most frequent words with it that become landmarks, with as many harmless words.
-TYPICAL = 4
+#: Texts for which a word must be to blame to count as an insult.
+LEAST_BLAME = 2.5
+#: The least log-odds between toxic and harmless texts of a word that can be an insult.
+LEAST_ODDS = 1.0
+#: The least share of the texts with a word for which it must be to blame.
+LEAST_CHANCE = 0.4
+#: Insults that become landmarks, the most frequent first, with as many harmless words.
+TYPICAL = 300
+#: Harmless words most often taken for insults, which become landmarks as well.
+CONFUSED = 200
 #: A score from which a text counts as toxic.
 THRESHOLD = 0.3
 #: Characters read at a time, and how far a piece reaches back into the one before.
@@ -167,27 +175,49 @@ def _plain_words(text: str) -> set[str]:
     return {w for w in kept if LENGTH <= len(w) <= 40}
 
 
-def _evidence(toxic: list[set[str]], harmless: list[set[str]]) -> set[str]:
-    """Runs of LENGTH letters that many toxic texts have and no harmless one.
+def _shares(words: list[set[str]]) -> np.ndarray:
+    """How much each text counts: one over the number of texts that are nearly equal to it."""
+    marks = np.zeros((len(words), 4096), np.float32)
+    for row, own in zip(marks, words):
+        row[[zlib.crc32(word.encode()) % 4096 for word in own]] = 1
+    sizes = np.maximum(marks.sum(axis=1), 1)
+    common = marks @ marks.T
+    return 1 / np.maximum((common >= 0.7 * (sizes[:, None] + sizes - common)).sum(axis=1), 1)
 
-    Near copies of one text would lend weight to any of its words, so texts are
-    counted by their smallest word hashes, which near copies mostly share.
+
+def _blame(toxic: list[set[str]], harmless: list[set[str]]) -> dict[str, float]:
+    """The words to blame for toxic texts, and in how many texts each is to blame.
+
+    At first a word's chance to make a text toxic follows from how often it stands in
+    toxic and in harmless texts.  Then each toxic text shares its blame among its
+    words by their chances, and the chances follow from the blame, over and over: a
+    rare word beside a known insult loses its blame, one that alone explains its texts
+    keeps it.  Some texts are toxic for no word, or by a wrong label.
     """
-    runs = lambda words: {w[i : i + LENGTH] for w in words for i in range(len(w) - LENGTH + 1)}
-    clean = set().union(*map(runs, harmless)) if harmless else set()
-    seen: dict[str, list[tuple[int, ...]]] = {}
-    for words in toxic:
-        own = runs(words)
-        hashes = np.array([zlib.crc32(word.encode()) for word in words] or [0], np.uint32)
-        marks = tuple(int((hashes * np.uint32(factor)).min()) for factor in (1, 2654435761, 2246822519, 3266489917))
-        for run in own - clean:
-            seen.setdefault(run, []).append(marks)
-    least = max(3, len(toxic) // 60)
-    return {run for run, marks in seen.items() if len(marks) >= least and max(len(set(m)) for m in zip(*marks)) >= least}
+    names = {word: i for i, word in enumerate(sorted(set().union(*toxic)))}
+    flat = np.array([names[w] for own in toxic for w in sorted(own)], np.int64)
+    text = np.repeat(np.arange(len(toxic)), [len(own) for own in toxic])
+    share = _shares(toxic)
+    inside = np.bincount(flat, share[text], len(names))
+    outside = np.zeros(len(names))
+    shares = _shares(harmless)
+    for own, part in zip(harmless, shares):
+        outside[[names[w] for w in own if w in names]] += part
+    seen = inside + outside + 1
+    odds = np.log((inside + 0.5) / (share.sum() + 1)) - np.log((outside + 0.5) / (shares.sum() + 1))
+    chance = np.clip(inside / seen, 0, 0.99) * (odds > LEAST_ODDS)
+    other = 0.05
+    for _ in range(20):
+        safe = (1 - other) * np.exp(np.bincount(text, np.log1p(-chance)[flat], len(toxic)))
+        toll = share / (1 - safe)
+        blamed = chance * np.bincount(flat, toll[text], len(names))
+        other = float(np.clip(other * toll.sum() / (2 * share.sum()), 0.001, 0.5))
+        chance = np.clip(blamed / seen, 0, 0.99)
+    return {word: float(blamed[i]) for word, i in names.items() if chance[i] >= LEAST_CHANCE and blamed[i] >= LEAST_BLAME}
 
 
 def _machine(kernel: np.ndarray, between: np.ndarray, labels: np.ndarray, times: np.ndarray) -> np.ndarray:
-    """Weights of the landmarks: a squared-hinge machine with balanced classes in the Nyström features.
+    """Weights of the landmarks: a squared-hinge machine in the Nyström features.
 
     ``times`` says how often each example counts.
     """
@@ -195,7 +225,7 @@ def _machine(kernel: np.ndarray, between: np.ndarray, labels: np.ndarray, times:
     good = values > values.max() * 1e-6
     to_features = vectors[:, good] / np.sqrt(values[good])
     x = np.hstack([kernel @ to_features, np.ones((len(kernel), 1))])
-    cost = times * np.where(labels > 0, 0.5 / times[labels > 0].sum(), 0.5 / times[labels < 0].sum()) * 5000
+    cost = times * (2500 / times[labels > 0].sum())
     w = np.zeros(x.shape[1])
     for _ in range(30):
         wrong = labels * (x @ w) < 1
@@ -212,30 +242,25 @@ def train(texts: list[str], toxic: list[bool], seed: int = 7) -> ToxicityModel |
     rng = np.random.default_rng(seed)
     words = [_plain_words(t) for t in texts]
     bad, good = [w for w, t in zip(words, toxic) if t], [w for w, t in zip(words, toxic) if not t]
-    runs = _evidence(bad, good)
-    if not runs or not good:
+    texts_with = _blame(bad, good) if bad and good else {}
+    if not texts_with:
         return None
-    found: dict[str, Counter[str]] = {run: Counter() for run in runs}
-    texts_with: Counter[str] = Counter()
-    for own in bad:
-        for word in own:
-            held = {word[i : i + LENGTH] for i in range(len(word) - LENGTH + 1)} & runs
-            texts_with.update([word] if held else [])
-            for run in held:
-                found[run][word] += 1
-    insults = sorted(texts_with)
-    typical = sorted({word for words_ in found.values() for word, _ in sorted(words_.items(), key=lambda x: (-x[1], x[0]))[:TYPICAL]})
+    typical = sorted(sorted(texts_with, key=lambda w: (-texts_with[w], w))[:TYPICAL])
     # the same with a letter put in, so that this alone does not hide an insult
     for word in typical:
         for place in range(1, len(word)):
-            texts_with[word[:place] + chr(97 + int(rng.integers(26))) + word[place:]] += max(1, texts_with[word] // len(word))
+            longer = word[:place] + chr(97 + int(rng.integers(26))) + word[place:]
+            texts_with[longer] = texts_with.get(longer, 0) + max(1, texts_with[word] / len(word))
     insults = sorted(texts_with)
-    clean = sorted(set().union(*good))
+    texts_without = Counter(word for own in good for word in own if word not in texts_with)
+    clean = sorted(texts_without)
     examples = [clean[i] for i in rng.permutation(len(clean))[:12_000]]
     pick = lambda items, n: [items[i] for i in rng.permutation(len(items))[:n]]
     weights = np.zeros(1 << 5 * LENGTH, np.float32)
+    confused: list[str] = []
+    often = np.array([texts_without[word] for word in clean])
     for _ in range(3):
-        landmarks = typical + pick(examples, len(typical))
+        landmarks = sorted({*typical, *confused, *pick(examples, len(typical))})
         row, number, value = _features(landmarks)
         known, place = np.unique(number, return_inverse=True)
         basis = np.zeros((len(landmarks), len(known)), np.float32)
@@ -253,13 +278,14 @@ def train(texts: list[str], toxic: list[bool], seed: int = 7) -> ToxicityModel |
             dense = np.bincount(row[place >= 0] * len(known) + place[place >= 0], value[place >= 0], len(part) * len(known))
             kernel.append(dense.reshape(len(part), -1).astype(np.float32) @ basis.T)
         labels = np.where(np.arange(len(everything)) < len(insults), 1.0, -1.0)
-        times = np.array([texts_with.get(w, 1) for w in everything], float)
+        times = np.array([texts_with.get(w) or texts_without[w] for w in everything], float)
         weights[:] = 0
         kernel = np.concatenate(kernel) / _NORMS[[min(len(w), 511) for w in everything], None]
         weights[known] = _machine(kernel, basis @ basis.T, labels, times) @ basis
         margins = _word_margins("\n".join(f"{w}  " for w in clean), weights)
         worst = np.argsort(-margins)[:1500]
-        examples = sorted({*examples, *(clean[i] for i in worst)})
+        confused = [clean[i] for i in np.argsort(-np.maximum(margins + 1, 0) * often)[:CONFUSED]]
+        examples = sorted({*examples, *confused, *(clean[i] for i in worst)})
     model = ToxicityModel(weights, 1.0, 0.0)
     # toxic texts without any evidence say nothing about how large a sum is telling
     known = [(t, label) for t, label, own in zip(texts, toxic, words) if not label or not own.isdisjoint(texts_with)]

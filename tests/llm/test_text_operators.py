@@ -195,6 +195,21 @@ def test_toxicity_of_held_out_texts(spark):
     assert {r.score for r in toxicity.score_documents(docs, marks.limit(0)).collect()} == {0.0}
 
 
+def test_insults_are_learnt_beside_words_like_them_wrong_labels_and_rare_ones():
+    rng = random.Random(12)
+    plain = [made_up_text(rng, ["th", "an", "re", "ing", "ou", "be"], 1) for _ in range(2000)] + ["closer", "contrast", "crash", "those"] * 20
+    rare = ["".join(rng.choice("bcdfgklmpz") + rng.choice("aeiouy") for _ in range(4)) for _ in range(60)]  # made-up insults
+    def text(insult=None):
+        words = [rng.choice(plain) for _ in range(40)]
+        return " ".join(words + [insult] * (insult is not None))
+    texts = [(text(rng.choice(["loser", "trash"])), True) for _ in range(300)] + [(text(word), True) for word in rare for _ in range(8)]
+    texts += [(text(), False) for _ in range(800)] + [(text(word), False) for word in ("loser", "trash") * 3] + [(text(), True) for _ in range(8)]
+    model = toxicity.train([t for t, _ in texts], [label for _, label in texts])
+    flagged = lambda words: sum(model.score(text(word)) >= toxicity.THRESHOLD for word in words) / len(words)
+    assert flagged(["loser", "trash"] * 20) >= 0.95 and flagged(rare) >= 0.9
+    assert flagged([None] * 200) <= 0.03 and flagged(["closer", "contrast", "crash"] * 10) <= 0.05
+
+
 def test_likelihood_equals_a_direct_count(spark):
     rng = random.Random(7)
     texts = ODD + [made_up_text(rng, ["a", "b", "c"], rng.randint(1, 30)) for _ in range(200)]
