@@ -9,6 +9,8 @@ candidates of all tables are compared by their exact cosines.
 
 The cosine to expect comes from a bounded sample, in which neighbours are farther
 away than among all vectors, so that rather more buckets are visited than needed.
+A query whose neighbours turn out to be farther away than that visits buckets again, as
+many as its own cosine calls for.  One that still has too few is compared with all vectors.
 
 Equal vectors are searched, and searched for, once.  Buckets with very many vectors or
 queries are divided into parts that meet pair by pair, so no task gets a whole one.
@@ -117,8 +119,8 @@ def nearest(vectors: DataFrame, k: int = K) -> DataFrame:
                 if not probe:
                     yield batch.assign(table=table, bucket=_bucket(np.floor((projected + shift) / CELL)))
                     continue
-                found = [_probes(row, shift, cosine, REACH) for row in projected]
-                repeated = batch.loc[batch.index.repeat([len(f) for f in found])]
+                found = [_probes(row, shift, cosine, REACH) for row, cosine in zip(projected, batch["cosine"])]
+                repeated = batch.drop(columns="cosine").loc[batch.index.repeat([len(f) for f in found])]
                 yield repeated.assign(table=table, bucket=_bucket(np.array([b for f in found for b in f])))
 
     asked = usable.where(is_query(F.col("vec_id")))
@@ -127,13 +129,6 @@ def nearest(vectors: DataFrame, k: int = K) -> DataFrame:
     index = distinct.select("vec_id", "members", "vector").mapInPandas(
         lambda x: hashed(x, False), "vec_id long, members array<long>, vector array<float>, table int, bucket long"
     )
-    probes = queries.mapInPandas(lambda x: hashed(x, True), "a long, b long, vector array<float>, table int, bucket long")
-    key = ["table", "bucket"]
-    sizes = index.groupBy(key).agg(F.ceil(F.count("*") / PART).alias("parts")).join(probes.groupBy(key).agg(F.ceil(F.count("*") / PART).alias("query_parts")), key)
-    left = probes.join(sizes, key).withColumn("query_part", part("a", F.col("query_parts"))).withColumn("part", every(F.col("parts")))
-    right = index.join(sizes, key).withColumn("part", part("vec_id", F.col("parts"))).withColumn("query_part", every(F.col("query_parts")))
-    key += ["part", "query_part"]
-
     def compare(asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
         columns = ["a", "b", "vec_id", "score"]
         if asked.empty or held.empty:
@@ -151,9 +146,39 @@ def nearest(vectors: DataFrame, k: int = K) -> DataFrame:
                 rows += [(a, b, i, -c) for c, i in heapq.nsmallest(k + 1, found)]
         return pd.DataFrame(rows, columns=columns)
 
-    found = left.select("a", "b", "vector", *key).groupBy(key).cogroup(right.select("vec_id", "members", "vector", *key).groupBy(key))
-    found = found.applyInPandas(compare, "a long, b long, vec_id long, score double").distinct()
-    best = Window.partitionBy("a", "b").orderBy(F.desc("score"), "vec_id")
-    found = found.withColumn("n", F.row_number().over(best)).where(F.col("n") <= k + 1).drop("n")
+    def compared(left: DataFrame, right: DataFrame, key: list[str]) -> DataFrame:
+        found = left.select("a", "b", "vector", *key).groupBy(key).cogroup(right.select("vec_id", "members", "vector", *key).groupBy(key))
+        return found.applyInPandas(compare, "a long, b long, vec_id long, score double")
+
+    def visited(queries: DataFrame) -> DataFrame:
+        """What the buckets hold that each of ``queries`` (a, b, vector, cosine) visits."""
+        probes = queries.mapInPandas(lambda x: hashed(x, True), "a long, b long, vector array<float>, table int, bucket long")
+        key = ["table", "bucket"]
+        sizes = index.groupBy(key).agg(F.ceil(F.count("*") / PART).alias("parts")).join(probes.groupBy(key).agg(F.ceil(F.count("*") / PART).alias("query_parts")), key)
+        left = probes.join(sizes, key).withColumn("query_part", part("a", F.col("query_parts"))).withColumn("part", every(F.col("parts")))
+        right = index.join(sizes, key).withColumn("part", part("vec_id", F.col("parts"))).withColumn("query_part", every(F.col("query_parts")))
+        return compared(left, right, [*key, "part", "query_part"])
+
+    def best(found: DataFrame) -> DataFrame:
+        order = Window.partitionBy("a", "b").orderBy(F.desc("score"), "vec_id")
+        return saved(found.distinct().withColumn("n", F.row_number().over(order)).where(F.col("n") <= k + 1).drop("n"))
+
+    def with_last(found: DataFrame) -> DataFrame:
+        """The queries with the cosine of their k-th neighbour, null where fewer are found; each query finds itself, too."""
+        last = found.groupBy("a", "b").agg(F.when(F.count("*") > k, F.min("score")).alias("last"))
+        return queries.join(last, ["a", "b"], "left")
+
+    found = best(visited(queries.withColumn("cosine", F.lit(cosine))))
+    far = with_last(found).where(F.col("last").isNull() | (F.col("last") < cosine))
+    far = saved(far.select("a", "b", "vector", F.greatest(F.lit(0.0), F.coalesce("last", F.lit(0.0))).alias("cosine")))
+    if not far.isEmpty():
+        found = best(found.unionAll(visited(far)))
+        few = saved(with_last(found).where("last is null").select("a", "b", "vector"))
+        lacking = few.count()
+        if lacking:
+            parts, query_parts = -(-count // PART), -(-lacking // PART)
+            left = few.withColumn("query_part", part("a", query_parts)).withColumn("part", every(parts))
+            right = distinct.withColumn("part", part("vec_id", parts)).withColumn("query_part", every(query_parts))
+            found = best(found.unionAll(compared(left, right, ["part", "query_part"])))
     asked = asked.select(F.col("vec_id").alias("query_id"), F.col("content.a").alias("a"), F.col("content.b").alias("b"))
     return ranked(asked.join(found, ["a", "b"]).where("query_id <> vec_id"), "score", k)

@@ -46,6 +46,23 @@ def test_neighbours_recall_and_ties(spark, monkeypatch):
     assert neighbours.nearest(table.limit(0)).count() == 0 and neighbours.nearest(table.where("vec_id = 50")).count() == 0
 
 
+def test_isolated_vectors_find_their_neighbours_beside_tight_clusters(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BUCKET", 12)  # four directions, as with a million vectors
+    rng = np.random.default_rng(5)
+    values = rng.standard_normal((40, 16))[rng.integers(0, 40, 3000)] + rng.standard_normal((3000, 16)) * 0.01
+    alone = np.arange(0, 3000, 50)[::3]
+    values[np.concatenate([alone + i for i in range(8)])] = rng.standard_normal((8 * len(alone), 16))
+    values = values.astype(np.float32).astype(float)
+    units = values / np.linalg.norm(values, axis=1, keepdims=True)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(values)], "vec_id long, embedding array<float>")
+    found = {}
+    for r in neighbours.nearest(table).collect():
+        found.setdefault(r.query_id, set()).add(r.vec_id)
+    assert len(found) == 60 and all(len(own) == 5 for own in found.values())
+    hits = sum(len(found[q] & set(np.argsort(-(units @ units[q]))[:6].tolist())) for q in alone.tolist())
+    assert hits >= 0.85 * 5 * len(alone)
+
+
 def test_highest_products_are_exact(spark, monkeypatch):
     monkeypatch.setattr(inner_product, "BLOCK", 700)
     monkeypatch.setattr(inner_product, "QUERY_BLOCK", 25)
