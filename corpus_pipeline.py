@@ -39,10 +39,8 @@ def not_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates, once."""
-    groups = simhash.near_duplicates(docs, shingle_words=3, max_bits=3)
-    first = groups.where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    """One document of each group of near duplicates, whether or not it has an id of its own."""
+    return simhash.without_near_duplicates(docs, shingle_words=3, max_bits=3)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

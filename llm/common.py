@@ -12,6 +12,9 @@ from cardrisk.session import reliable_checkpoint
 #: ASCII white space: space, tab, line feed, vertical tab, form feed, carriage return.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
+#: The column in which ``with_row_key`` numbers rows.
+ROW_KEY = "_row"
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet table ``name`` of ``folder``."""
@@ -26,3 +29,8 @@ def fold(doc_id: Column, folds: int) -> Column:
 def saved(df: DataFrame) -> DataFrame:
     """``df`` written once to the shared checkpoint folder, and read from there by whatever follows."""
     return reliable_checkpoint(df)
+
+
+def with_row_key(df: DataFrame) -> DataFrame:
+    """``df`` with a number of its own for each row, written once so that every later read sees the same numbers."""
+    return saved(df.withColumn(ROW_KEY, F.monotonically_increasing_id()))

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from llm.common import WORD_PATTERN, saved
+from llm.common import ROW_KEY, WORD_PATTERN, saved, with_row_key
 from llm.prefix import random_key, sum_before
 
 #: Times that a document may be taken.
@@ -53,27 +53,39 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_epo
     return totals.select("source", "source_size", target.alias("target"))
 
 
-def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_epochs: int = MAX_EPOCHS) -> DataFrame:
-    """(doc_id, size, source_size, target, taken) for every row of ``docs`` (doc_id, text, source, ...)."""
+def _taken(docs: DataFrame, weights: tuple[int, ...], max_epochs: int, keys: list[str]) -> DataFrame:
+    """(``keys``, size, source_size, target, taken) for every row of ``docs``; doc_id is among the keys."""
     size = F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
-    sizes = saved(docs.select("doc_id", "source", size.alias("size")).withColumn("_key", random_key(SEED, "doc_id")))
+    sizes = docs.select(*keys, "source", size.alias("size"), F.xxhash64("text").alias("_text"))
+    # texts without an id are told apart by their words, or all of them would stand at one place
+    sizes = sizes.withColumn("_unnamed", F.when(F.col("doc_id").isNull(), F.col("_text")))
+    sizes = saved(sizes.withColumn("_key", random_key(SEED, "doc_id", "_unnamed")).drop("_unnamed"))
     targets = source_targets(sizes, weights, max_epochs).withColumnRenamed("source", "_source")
-    placed = sum_before(sizes, ["source"], "_key", ["doc_id", "size"], "size", "_before")
+    placed = sum_before(sizes, ["source"], "_key", ["doc_id", "size", "_text", *keys], "size", "_before")
     budget = F.round("target").cast("long")
     rounds = F.when(F.col("source_size") > 0, F.floor(budget / F.col("source_size"))).otherwise(F.lit(0)).cast("long")
     rest = budget - rounds * F.col("source_size") - F.col("_before")
     taken = rounds * F.col("size") + F.greatest(F.lit(0), F.least(F.col("size"), rest))
     return placed.join(targets, F.col("source").eqNullSafe(F.col("_source"))).select(
-        "doc_id", "size", "source_size", "target", taken.alias("taken")
+        *keys, "size", "source_size", "target", taken.alias("taken")
     )
 
 
+def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_epochs: int = MAX_EPOCHS) -> DataFrame:
+    """(doc_id, size, source_size, target, taken) for every row of ``docs`` (doc_id, text, source, ...)."""
+    return _taken(docs, weights, max_epochs, ["doc_id"])
+
+
 def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_epochs: int = MAX_EPOCHS) -> DataFrame:
-    """The mix itself: the rows of ``docs``, each as often as it is taken, the last time in part where the budget ends."""
+    """The mix itself: the rows of ``docs``, each as often as it is taken, the last time in part where the budget ends.
+
+    Rows are told apart by a key of their own, as ids may be null or repeated.
+    """
     columns = docs.columns
-    taken = mix(docs, weights, max_epochs).where("taken > 0").select(F.col("doc_id").alias("_id"), F.col("size").alias("_size"), "taken").distinct()
+    docs = with_row_key(docs)
+    taken = _taken(docs, weights, max_epochs, ["doc_id", ROW_KEY]).where("taken > 0").select(ROW_KEY, F.col("size").alias("_size"), "taken")
     repeated = (
-        docs.join(taken, F.col("doc_id") == F.col("_id"))
+        docs.join(taken, ROW_KEY)
         .withColumn("_round", F.explode(F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("_size")).cast("int"))))
         .withColumn("_words", F.least(F.col("_size"), F.col("taken") - (F.col("_round") - 1) * F.col("_size")))
     )

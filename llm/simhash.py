@@ -30,7 +30,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from llm.common import saved
+from llm.common import ROW_KEY, saved, with_row_key
 from llm.components import connected_components
 
 #: Fingerprints or nodes below one node of the tree.
@@ -233,3 +233,20 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3)
     return marked.join(labels, "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
+
+
+def without_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
+    """One row of each group of near duplicates: that with the smallest doc_id, or of several such that with the smallest text hash.
+
+    Ids may be null or repeated: rows are told apart by a key of their own, and
+    those without an id are taken only where no other is in the group.
+    """
+    columns = docs.columns
+    docs = with_row_key(docs)
+    rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text"), ROW_KEY)
+    marked = docs.select(fingerprint(F.col("text"), shingle_words).alias("fingerprint"), rank.alias("rank"))
+    groups = saved(marked.groupBy("fingerprint").agg(F.min("rank").alias("first")))
+    found = connected_components(fingerprint_links(groups.select("fingerprint"), max_bits))
+    member = groups.join(found.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    kept = member.groupBy(F.coalesce("component", "fingerprint").alias("group")).agg(F.min("first").alias("first"))
+    return docs.join(kept.select(f"first.{ROW_KEY}"), ROW_KEY, "left_semi").select(*columns)

@@ -139,6 +139,19 @@ def test_mix_meets_its_targets(spark):
     assert mixing.mix(table(spark, [])).count() == 0
 
 
+def test_documents_with_null_or_repeated_ids_stay(spark):
+    rng = random.Random(9)
+    texts = [" ".join(str(rng.randrange(10**6)) for _ in range(n)) for n in (40, 50, 60, 70, 80, 90)]
+    ids = [None, None, 7, 7, 8, None]
+    rows = [(i, t, None, "s", None, 0.5, "x") for i, t in zip(ids, texts)] + [(None, texts[4], None, "s", None, 0.5, "x")] * 2
+    docs = spark.createDataFrame(rows, SCHEMA)
+    kept = simhash.without_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == sorted((i or 0, t) for i, t in zip(ids, texts))
+    # one source takes each of its documents once
+    assert Counter(r.text for r in mixing.mixed_documents(docs).collect()) == Counter(r[1] for r in rows)
+
+
 def test_shards_move_only_into_what_is_added(spark):
     docs = table(spark, ODD + ["t"] * 4000)
     rows = sharding.place_documents(docs).collect()
