@@ -8,7 +8,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from cardrisk.session import checkpoint_dir
-from llm import bpe, inner_product, language, mixing, neighbours, scoring, sharding, simhash, toxicity, warc
+from llm import bpe, inner_product, jaccard, language, mixing, neighbours, phrases, scoring, sharding, simhash, toxicity, warc
 from llm.common import read_table
 
 
@@ -67,3 +67,13 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log-probability of every document under a word model of four fifths of them."""
     return scoring.score_documents(read_table(spark, data_dir, "documents"))
+
+
+def strongest_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The strongest phrases of two or three words in the documents of each language."""
+    return phrases.collocations(read_table(spark, data_dir, "documents"))
+
+
+def documents_with_similar_shingles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose sets of three-word shingles overlap by nine tenths or more."""
+    return jaccard.similar_documents(read_table(spark, data_dir, "documents"))
