@@ -96,16 +96,17 @@ def _longer(held: pa.Table, frequent: pa.Table) -> pa.Table:
 
 
 def _frequent(occurrences: DataFrame, phrase: list[str], least: int) -> DataFrame:
-    """(chunk, index, id, total, named, *phrase): the phrases of each portion that the whole table holds ``least`` times or more.
+    """(chunk, index, id, total, *phrase): the phrases of each portion that the whole table holds ``least`` times or more.
 
-    ``id`` tells phrases apart; one row of each has ``named`` true.
+    ``id`` tells phrases apart.  Only one row of each spells it out; in the others total is null.
     """
     columns = [c for c in phrase if c == "lang"]
     entries = occurrences.select("chunk", *columns, F.posexplode("entries").alias("index", "entry")).where("entry.n > 0")
     dealt = entries.select("chunk", *columns, "index", "entry.*").repartition(*phrase).withColumn("row", F.monotonically_increasing_id())
     same = Window.partitionBy(*phrase)
-    counted = dealt.withColumn("total", F.sum("n").over(same)).withColumn("id", F.min("row").over(same))
-    return saved(counted.where(F.col("total") >= least).select("chunk", "index", "id", "total", (F.col("id") == F.col("row")).alias("named"), *phrase))
+    counted = dealt.withColumn("sum", F.sum("n").over(same)).withColumn("id", F.min("row").over(same)).where(F.col("sum") >= least)
+    once = [F.when(F.col("id") == F.col("row"), F.col(c)).alias(name) for c, name in [("sum", "total"), *zip(phrase, phrase)]]
+    return counted.select("chunk", "index", "id", *once)
 
 
 def _weakest_cut(length: int) -> Column:
@@ -131,25 +132,25 @@ def collocations(docs: DataFrame, max_words: int = 3, least: int = 10, covered_p
     spark = docs.sparkSession
     folder = f"{checkpoint_dir(spark)}/phrases-{uuid4()}"
 
-    def stored(df: DataFrame, length: int) -> DataFrame:
-        df.write.parquet(f"{folder}/{length}", compression="zstd")
-        return spark.read.parquet(f"{folder}/{length}")
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{folder}/{name}", compression="zstd")
+        return spark.read.parquet(f"{folder}/{name}")
 
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
     words = texts.mapInArrow(_word_occurrences, "lang string, codes binary, entries array<struct<word: binary, n: int>>")
-    occurrences = stored(words.withColumn("chunk", F.monotonically_increasing_id()), 1)
+    occurrences = stored(words.withColumn("chunk", F.monotonically_increasing_id()), "words")
     sizes = occurrences.groupBy("lang").agg(F.sum(F.expr("aggregate(entries, 0L, (s, e) -> s + e.n)")).alias("n"))
-    frequent = _frequent(occurrences, ["lang", "word"], least)
+    frequent = stored(_frequent(occurrences, ["lang", "word"], least), "frequent-words")
     total = F.col("total")
-    phrases = [frequent.where("named").select("id", "lang", F.col("word").cast("string").alias("phrase"), F.array(total).alias("starts"), F.array(total).alias("ends"))]
+    phrases = [frequent.where("total is not null").select("id", "lang", F.col("word").cast("string").alias("phrase"), F.array(total).alias("starts"), F.array(total).alias("ends"))]
     schema = "chunk long, codes binary, entries array<struct<first: long, second: long, n: int>>"
     for length in range(2, max_words + 1):
         known = frequent.select("chunk", "index", "id").groupBy("chunk")
         longer = occurrences.select("chunk", "codes").groupBy("chunk").cogroup(known).applyInArrow(_longer, schema)
-        occurrences = stored(longer, length)
-        frequent = _frequent(occurrences, ["first", "second"], least)
+        occurrences = stored(longer, f"phrases-of-{length}")
+        frequent = stored(_frequent(occurrences, ["first", "second"], least), f"frequent-phrases-of-{length}")
         first, second = (phrases[-1].select(*[F.col(c).alias(f"{side}_{c}") for c in phrases[-1].columns if c not in ("first", "second", "a")]) for side in ("x", "y"))
-        named = frequent.where("named").join(first, F.col("first") == F.col("x_id")).join(second, F.col("second") == F.col("y_id"))
+        named = frequent.where("total is not null").join(first, F.col("first") == F.col("x_id")).join(second, F.col("second") == F.col("y_id"))
         phrases.append(
             saved(
                 named.select(
