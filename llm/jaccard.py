@@ -30,8 +30,9 @@ from math import log
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from llm.common import saved
@@ -43,6 +44,8 @@ SHOWN = 4
 BLOCK = 4096
 #: Levels of the tree over many sets.
 LEVELS = 16
+#: Texts whose n-grams are held at a time.
+ROWS = 256
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -50,7 +53,7 @@ class WordHashes(dict):
     """The 64-bit hash of each word, kept for words that come again."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) >= 1 << 19:
+        if len(self) >= 1 << 17:
             self.clear()
         value = xxhash.xxh64_intdigest(word)
         if len(word) < 64:
@@ -77,20 +80,28 @@ def word_ngrams(text: str | None, size: int, hashes: WordHashes) -> np.ndarray:
     return np.unique(_mixed(joined))
 
 
-def _ngrams(text: Column, size: int, every: int) -> Column:
-    """(n, set_id, grams): the size and hash of a text's set, and those of its n-grams that ``every`` divides."""
+def _with_ngrams(texts: DataFrame, size: int, every: int | None) -> DataFrame:
+    """``texts`` with (n, set_id, grams) in place of text: the size and hash of its set, and the n-grams that ``every`` divides, or none."""
+    others = [c for c in texts.columns if c != "text"]
 
-    @F.pandas_udf("n long, set_id long, grams array<long>")
-    def ngrams(texts: pd.Series) -> pd.DataFrame:
+    def ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
-        rows = []
-        for text in texts:
-            grams = word_ngrams(text, size, hashes)
-            shown = grams[grams % np.uint64(every) == 0] if every > 1 else grams
-            rows.append((len(grams), np.int64(np.uint64(xxhash.xxh64_intdigest(grams.tobytes()))), shown.view(np.int64)))
-        return pd.DataFrame(rows, columns=["n", "set_id", "grams"])
-
-    return ngrams(text)
+        for batch in batches:
+            for first in range(0, len(batch), ROWS):
+                rows = batch.slice(first, ROWS)
+                sizes, ids, shown = [], [], []
+                for text in rows["text"]:
+                    grams = word_ngrams(text.as_py(), size, hashes)
+                    sizes.append(len(grams))
+                    ids.append(xxhash.xxh64_intdigest(grams.tobytes()))
+                    shown.append(grams[grams % np.uint64(every) == 0] if every else grams[:0])
+                ends = np.cumsum([0, *map(len, shown)]).astype(np.int32)
+                lists = pa.ListArray.from_arrays(ends, pa.array(np.concatenate(shown).view(np.int64)))
+                made = [pa.array(sizes, pa.int64()), pa.array(np.array(ids, np.uint64).view(np.int64)), lists]
+                yield pa.RecordBatch.from_arrays([*(rows[c] for c in others), *made], [*others, "n", "set_id", "grams"])
+
+    kept = "".join(f"{name} {kind}, " for name, kind in texts.select(others).dtypes)
+    return texts.mapInArrow(ngrams, kept + "n long, set_id long, grams array<long>")
 
 
 class PrefixTree:
@@ -181,11 +192,16 @@ def _in_groups(batches: Iterator[pd.DataFrame], key: list[str]) -> Iterator[pd.D
 
 
 def _candidates(sets: DataFrame, least_percent: int) -> DataFrame:
-    """(node, component): sets that share a rare n-gram with a set of like size, directly or through others."""
-    grams = sets.select("set_id", "n", F.explode("grams").alias("gram"))
-    shared = grams.groupBy("gram").agg(F.count("*").alias("holders"))
+    """(node, component): sets that share a rare n-gram with a set of like size, directly or through others.
+
+    In the global order the shown n-grams come before all others, so the others count only for sets with few shown ones.
+    """
     missing = F.floor(F.col("n") * (100 - least_percent) / 100).cast("int")
-    rarest = grams.join(shared, "gram").groupBy("set_id", "n").agg(F.array_sort(F.collect_list(F.struct("holders", "gram"))).alias("grams"))
+    shown = F.filter("grams", lambda gram: gram % SHOWN == 0)
+    grams = sets.select("set_id", "n", F.explode(F.when(F.size(shown) > missing, shown).otherwise(F.col("grams"))).alias("gram"))
+    shared = grams.groupBy("gram").agg(F.count("*").alias("holders"))
+    rank = F.struct((F.col("gram") % SHOWN != 0).alias("later"), "holders", "gram")
+    rarest = grams.join(shared, "gram").groupBy("set_id", "n").agg(F.array_sort(F.collect_list(rank)).alias("grams"))
     rarest = rarest.select("set_id", "n", F.explode(F.slice("grams", F.lit(1), missing + 1)).alias("rare")).where("rare.holders > 1")
     # the sizes of linked sets lie in the same band or in neighbouring ones
     band = F.floor(F.log(F.col("n").cast("double")) / log(100 / (least_percent - 1))).cast("long")
@@ -218,16 +234,16 @@ def similar_documents(docs: DataFrame, ngram_words: int = 3, least_percent: int
 
     component_id is the smallest doc_id that a chain of links reaches, the document's own included.
     """
-    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
-    marked = saved(texts.select("doc_id", "text_hash", _ngrams(F.col("text"), ngram_words, SHOWN).alias("set")).select("doc_id", "text_hash", "set.*"))
-    held = marked.select("set_id", F.explode("grams").alias("gram")).groupBy("gram").agg(F.min("set_id").alias("set_id"), F.max("set_id").alias("last"))
-    alone = held.where("set_id = last").groupBy("set_id").agg(F.count("*").alias("alone"))
-    named = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
+    texts = docs.select("doc_id", "text", F.xxhash64("text", "doc_id").alias("key"))
+    marked = saved(_with_ngrams(texts, ngram_words, None).drop("grams"))
+    shown = _with_ngrams(texts.select("text"), ngram_words, SHOWN).select("set_id", F.explode("grams").alias("gram"))
+    holders = shown.groupBy("gram").agg(F.min("set_id").alias("set_id"), F.max("set_id").alias("last"))
+    alone = holders.where("set_id = last").groupBy("set_id").agg(F.count("*").alias("alone"))
+    named = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key")
     distinct = saved(marked.where("n > 0").groupBy("set_id", "n").agg(F.min(named).alias("first")))
     open_ = distinct.join(alone, "set_id", "left").where(100 * F.coalesce("alone", F.lit(0)) <= (100 - least_percent) * F.col("n"))
-    open_ = open_.select("first.doc_id", "first.text_hash")
-    wanted = texts.alias("t").join(open_.alias("o"), F.expr("t.doc_id <=> o.doc_id and t.text_hash = o.text_hash"), "left_semi")
-    sets = saved(wanted.select(_ngrams(F.col("text"), ngram_words, 1).alias("set")).select("set.*").dropDuplicates(["set_id"]))
+    wanted = texts.select("key", "text").dropDuplicates(["key"]).join(open_.select("first.key"), "key", "left_semi")
+    sets = saved(_with_ngrams(wanted.select("text"), ngram_words, 1))
     found = connected_components(_links(sets, _candidates(sets, least_percent), least_percent)).withColumnRenamed("node", "set_id")
     member = distinct.join(found, "set_id").select("set_id", "component", "first.doc_id")
     smallest = member.groupBy("component").agg(F.min("doc_id").alias("smallest"))
