@@ -138,8 +138,10 @@ def nearest(vectors: DataFrame, k: int = K) -> DataFrame:
         rows = []
         for first_row in range(0, len(own), 512):
             block = own[first_row : first_row + 512]
-            best = np.argpartition(-(block @ others.T) / lengths, most - 1, axis=1)[:, :most]
-            for a, b, query, places in zip(asked["a"][first_row:], asked["b"][first_row:], block, best):
+            near_all = block @ others.T / lengths
+            least = np.partition(near_all, -most, axis=1)[:, -most] - 1e-9 * np.linalg.norm(block, axis=1)  # ties differ by rounding here
+            for a, b, query, reached in zip(asked["a"][first_row:], asked["b"][first_row:], block, near_all >= least[:, None]):
+                places = np.flatnonzero(reached)
                 near = others[places]
                 cosines = (near * query).sum(axis=1) / (np.sqrt((near * near).sum(axis=1)) * np.sqrt((query * query).sum()))
                 found = [(-c, int(i)) for c, place in zip(cosines.tolist(), places) for i in held["members"].iat[place]]

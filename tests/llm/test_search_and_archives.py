@@ -46,6 +46,12 @@ def test_neighbours_recall_and_ties(spark, monkeypatch):
     assert neighbours.nearest(table.limit(0)).count() == 0 and neighbours.nearest(table.where("vec_id = 50")).count() == 0
 
 
+def test_neighbours_of_one_direction_and_many_lengths_come_in_order_of_their_ids(spark):
+    rows = [(i, [2.0 ** (i * 7 % 20), 3 * 2.0 ** (i * 7 % 20)]) for i in range(20)]
+    found = neighbours.nearest(spark.createDataFrame(rows, "vec_id long, embedding array<float>")).collect()
+    assert sorted((r["rank"], r.vec_id) for r in found) == [(n, n) for n in range(1, 6)]
+
+
 def test_isolated_vectors_find_their_neighbours_beside_tight_clusters(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "BUCKET", 12)  # four directions, as with a million vectors
     rng = np.random.default_rng(5)
