@@ -1,9 +1,12 @@
 """Reports per analyst request: each request scopes the scored feed to merchants and a threshold.
 
-A request never re-scans transaction rows.  The scored feed is reduced once
-to partial aggregates keyed by merchant -- plus one "all merchants" row per
-key, made by the same grouping-sets aggregate with the merchant rolled up --
-and each request's figures are sums of the partials of its scope.  A scope
+A request never re-scans transaction rows.  The scored feed is reduced once to a
+stored summary: a row per merchant, date, histogram bin and number of thresholds
+reached (see :mod:`cardrisk.operators.cube`).  KPIs, trends, histograms, rankings and
+findings all add up its rows -- per merchant, plus one "all merchants" row per key,
+made by the same grouping-sets aggregate with the merchant rolled up.  Only the
+review queue reads scored rows again.  Where a function takes ``scored``, it also
+takes that summary, so that several reports can share one.  A scope
 is either the listed merchants (exact text, unknown ids match nothing) or,
 for an empty list, the rolled-up row, which is keyed by a null merchant and
 joined with null-safe equality.
@@ -19,8 +22,9 @@ from pyspark.sql import functions as F
 from cardrisk.config import DEFAULT_THRESHOLD, HISTOGRAM_BINS, REVIEW_QUEUE_SIZE
 from cardrisk.functions.expressions import round_half_even
 from cardrisk.functions.ranking import top_k_per_group
-from cardrisk.operators import insights
-from cardrisk.operators.metrics import SCORE, histogram_bin, merchant_figures, rank_merchants, review_order, transaction_date
+from cardrisk.operators import cube, insights
+from cardrisk.operators.metrics import SCORE, rank_merchants, review_order
+from cardrisk.session import reliable_checkpoint
 
 SCOPE = "scope_merchant"
 # Keys over which requests for all merchants are spread.
@@ -99,23 +103,33 @@ def _thresholds_reached(frame: DataFrame, value: str, cells: DataFrame) -> DataF
     A score reaches a threshold if it reaches at least as many thresholds as that one does.
     """
     within = F.size(F.filter("_within", lambda t: t <= F.col(value)))
-    joined = frame.withColumn("_cell", _score_cell(F.col(value))).join(cells, "_cell")
+    joined = frame.withColumn("_cell", _score_cell(F.col(value))).join(cells, "_cell", "left")
     return joined.withColumn("_reached", F.col("_before") + within).drop("_cell", "_within", "_before")
 
 
+def summarise(scored: DataFrame, requests: DataFrame) -> DataFrame:
+    """The stored summary of ``scored``, with a step for each of the requests' thresholds; a summary stays as it is."""
+    if "step" in scored.columns:
+        return scored
+    if "transaction_time" not in scored.columns:
+        scored = scored.withColumn("transaction_time", F.lit(None).cast("timestamp_ntz"))
+    rows = _thresholds_reached(scored, SCORE, _threshold_cells(distinct_requests(requests)))
+    return reliable_checkpoint(cube.summarise(rows, F.col("_reached")))
+
+
 def scope_kpis(scored: DataFrame, requests: DataFrame) -> DataFrame:
     """Per request: merchants in scope, volume, mean score, fraud rate and high-risk count."""
+    scored = summarise(scored, requests)
     reqs = distinct_requests(requests)
     keys = scope_keys(reqs)
     partial = _rolled(
         scored,
         [],
         [
-            F.count(F.lit(1)).cast("long").alias("_n"),
-            F.sum(SCORE).alias("_score_sum"),
-            F.count(SCORE).cast("long").alias("_score_n"),
-            F.sum(F.col("Class").cast("double")).alias("_class_sum"),
-            F.count("Class").cast("long").alias("_class_n"),
+            F.sum("transaction_count").alias("_n"),
+            F.sum("score_sum").alias("_score_sum"),
+            cube.scored_count().alias("_score_n"),
+            F.sum("fraud_count").alias("_frauds"),
         ],
     )
     merchants = scope_merchant_figures(scored, requests).groupBy("request_id").agg(
@@ -124,19 +138,15 @@ def scope_kpis(scored: DataFrame, requests: DataFrame) -> DataFrame:
     per_request = _on_scope(keys, partial).groupBy("request_id").agg(
         F.sum("_n").cast("long").alias("total_transactions"),
         F.try_divide(F.sum("_score_sum"), F.sum("_score_n").cast("double")).alias("avg_risk"),
-        F.try_divide(F.sum("_class_sum"), F.sum("_class_n").cast("double")).alias("fraud_rate"),
+        F.try_divide(F.sum("_frauds").cast("double"), F.sum("_n").cast("double")).alias("fraud_rate"),
     )
 
     cells = _threshold_cells(reqs)
-    counts = _rolled(
-        _thresholds_reached(scored.where(F.col(SCORE).isNotNull()).select("merchant_id", SCORE), SCORE, cells),
-        ["_reached"],
-        [F.count(F.lit(1)).cast("long").alias("_rows")],
-    )
+    counts = _rolled(scored, ["step"], [F.sum("transaction_count").alias("_rows")])
     least = _thresholds_reached(reqs.select("request_id", "threshold"), "threshold", cells)
     scoped = _on_scope(keys.join(least.select("request_id", F.col("_reached").alias("_least")), "request_id"), counts)
     flagged = (
-        scoped.where(F.col("_reached") >= F.col("_least"))
+        scoped.where(F.col("step") >= F.col("_least"))
         .groupBy("request_id")
         .agg(F.sum("_rows").cast("long").alias("high_risk_count"))
     )
@@ -160,7 +170,7 @@ def scope_merchant_figures(scored: DataFrame, requests: DataFrame) -> DataFrame:
 
     A request for all merchants has a row for each merchant present.
     """
-    figures = merchant_figures(scored)
+    figures = cube.merchant_figures(summarise(scored, requests))
     own = figures.withColumn(SCOPE, _merchant_key(F.col("merchant_id")))
     for_all = _with_scope(figures.withColumn("_none", F.lit(None).cast("string")), "_none").drop("_none")
     return _on_scope(scope_keys(distinct_requests(requests)), own.unionByName(for_all)).drop(SCOPE)
@@ -179,13 +189,9 @@ def scope_daily(scored: DataFrame, requests: DataFrame) -> DataFrame:
     reqs = distinct_requests(requests)
     keys = scope_keys(reqs)
     partial = _rolled(
-        scored.withColumn("date", transaction_date()),
+        summarise(scored, requests),
         ["date"],
-        [
-            F.sum(SCORE).alias("_score_sum"),
-            F.count(SCORE).cast("long").alias("_score_n"),
-            F.coalesce(F.sum("Class"), F.lit(0)).cast("long").alias("_frauds"),
-        ],
+        [F.sum("score_sum").alias("_score_sum"), cube.scored_count().alias("_score_n"), F.sum("fraud_count").alias("_frauds")],
     )
     daily = _on_scope(keys, partial).groupBy("request_id", "date").agg(
         F.try_divide(F.sum("_score_sum"), F.sum("_score_n").cast("double")).alias("_avg"),
@@ -197,45 +203,46 @@ def scope_daily(scored: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
-def risk_histogram_by_request(scored: DataFrame, requests: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
-    """Per request, all ``bins`` score bins with the scope's row count (0 when empty)."""
+def risk_histogram_by_request(scored: DataFrame, requests: DataFrame) -> DataFrame:
+    """Per request, all score bins with the scope's row count (0 when empty)."""
     reqs = distinct_requests(requests)
     keys = scope_keys(reqs)
-    partial = _rolled(
-        scored.where(F.col(SCORE).isNotNull()).withColumn("bin", histogram_bin(SCORE, bins)),
-        ["bin"],
-        [F.count(F.lit(1)).cast("long").alias("_rows")],
-    )
+    partial = _rolled(summarise(scored, requests), ["bin"], [F.sum("transaction_count").alias("_rows")])
     counts = _on_scope(keys, partial).groupBy("request_id", "bin").agg(F.sum("_rows").cast("long").alias("_rows"))
-    grid = reqs.select("request_id", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
+    grid = reqs.select("request_id", F.explode(F.sequence(F.lit(0), F.lit(HISTOGRAM_BINS - 1))).alias("bin"))
     return grid.join(counts, ["request_id", "bin"], "left").select(
         "request_id", F.col("bin").cast("int").alias("bin"), F.coalesce("_rows", F.lit(0).cast("long")).alias("transaction_count")
     )
 
 
 def top_high_risk_by_request(
-    scored: DataFrame, requests: DataFrame, size: int = REVIEW_QUEUE_SIZE, details: Sequence[str] = ()
+    scored: DataFrame,
+    requests: DataFrame,
+    size: int = REVIEW_QUEUE_SIZE,
+    details: Sequence[str] = (),
+    summary: DataFrame | None = None,
 ) -> DataFrame:
     """Per request, the ``size`` riskiest scope rows at or above its threshold, with the flagged total.
 
     The first ``size`` rows of any scope lie among the first ``size`` rows of
     its merchants, so candidates are each merchant's top ``size`` (a salted,
-    exact top-k) plus the overall top ``size`` for "all merchants" scopes.
-    ``details`` names further columns of the scored rows to return.
+    exact top-k), stored once, plus the top ``size`` of these for "all merchants" scopes.
+    ``details`` names further columns of the scored rows to return; ``summary`` is
+    theirs from :func:`summarise`, where there is one already.
     """
     reqs = distinct_requests(requests)
     keys = scope_keys(reqs)
     cols = ["txn_id", "received_at", "merchant_id", SCORE, "risk_label", *details]
     rows = scored.where(F.col(SCORE).isNotNull()).select(*cols)
-    per_merchant = top_k_per_group(rows, ["merchant_id"], review_order(), size, ["txn_id", "received_at"])
-    overall = top_k_per_group(rows, [], review_order(), size, ["txn_id", "received_at"])
+    per_merchant = reliable_checkpoint(top_k_per_group(rows, ["merchant_id"], review_order(), size, ["txn_id", "received_at"]))
+    overall = top_k_per_group(per_merchant, [], review_order(), size, ["txn_id", "received_at"])
     nobody = F.lit(None).cast("string")
     candidates = _with_scope(per_merchant.withColumn("_m", F.col("merchant_id")).unionByName(overall.withColumn("_m", nobody)), "_m").drop("_m")
     scoped = _on_scope(keys.join(reqs.select("request_id", "threshold"), "request_id"), candidates)
     flagged = scoped.where(F.col(SCORE) >= F.col("threshold"))
     w = Window.partitionBy("request_id").orderBy(*review_order())
     top = flagged.withColumn("rank", F.row_number().over(w).cast("long")).where(F.col("rank") <= size)
-    totals = scope_kpis(scored, requests).select("request_id", F.col("high_risk_count").alias("total_flagged"))
+    totals = scope_kpis(scored if summary is None else summary, requests).select("request_id", F.col("high_risk_count").alias("total_flagged"))
     return top.join(totals, "request_id", "inner").select(
         "request_id", "rank", "txn_id", "received_at", "merchant_id", SCORE, "risk_label", *details, "total_flagged"
     )
@@ -243,6 +250,7 @@ def top_high_risk_by_request(
 
 def insights_by_request(scored: DataFrame, requests: DataFrame) -> DataFrame:
     """The four findings per request, computed over the request's scope only."""
+    scored = summarise(scored, requests)
     reqs = distinct_requests(requests)
     kpis = scope_kpis(scored, requests).select("request_id", "fraud_rate", "avg_risk")
     top = insights.top_merchants(scope_merchant_figures(scored, requests), ["request_id"])
@@ -277,17 +285,18 @@ def scoped_report(scored: DataFrame, requests: DataFrame) -> DataFrame:
     Sections are ``kpis``, ``findings``, ``histogram``, ``trend``, ``ranking``
     and ``queue``; ``item`` is the row within a section, and each of its
     figures has a row, numbers in ``value`` and everything else in ``text``.
-    ``scored`` is read by every section, so pass a written table.
+    ``scored`` is read twice, for the summary and for the queue, so pass a written table.
     """
+    summary = summarise(scored, requests)
     thresholds = distinct_requests(requests).select("request_id", "threshold")
     details = ["transaction_time", "customer_id", "Amount", "rule_risk", "ml_probability", "Class"]
     sections = [
-        ("kpis", F.lit("all"), scope_kpis(scored, requests).join(thresholds, "request_id"), ()),
-        ("findings", F.col("position"), insights_by_request(scored, requests), ("position", "message")),
-        ("histogram", F.col("bin"), risk_histogram_by_request(scored, requests), ("bin",)),
-        ("trend", F.col("date"), scope_daily(scored, requests), ("date",)),
-        ("ranking", F.col("merchant_id"), merchant_ranking_by_request(scored, requests), ("merchant_id",)),
-        ("queue", F.col("rank"), top_high_risk_by_request(scored, requests, details=details), ("rank", "received_at")),
+        ("kpis", F.lit("all"), scope_kpis(summary, requests).join(thresholds, "request_id"), ()),
+        ("findings", F.col("position"), insights_by_request(summary, requests), ("position", "message")),
+        ("histogram", F.col("bin"), risk_histogram_by_request(summary, requests), ("bin",)),
+        ("trend", F.col("date"), scope_daily(summary, requests), ("date",)),
+        ("ranking", F.col("merchant_id"), merchant_ranking_by_request(summary, requests), ("merchant_id",)),
+        ("queue", F.col("rank"), top_high_risk_by_request(scored, requests, details=details, summary=summary), ("rank", "received_at")),
     ]
     report = None
     for name, item, frame, other in sections:

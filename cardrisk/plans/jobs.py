@@ -13,6 +13,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cardrisk.operators.cube import risk_cube
 from cardrisk.operators.enrich import enrich_transactions
 from cardrisk.operators.model import coefficients_frame, model_record
 from cardrisk.operators.quality import audit_from_groups, clean_from_groups, feed_groups, quarantine_rejected_rows, validate_schema
@@ -64,6 +65,13 @@ def run_scoped_report(spark: SparkSession, data_dir: str, output_dir: str) -> di
     return paths
 
 
+def run_risk_cube(spark: SparkSession, data_dir: str, output_dir: str) -> dict[str, str]:
+    """Write the summary table that the ``cube_`` reports of :mod:`cardrisk.operators.cube` answer from."""
+    path = os.path.join(output_dir, "risk_cube")
+    risk_cube(scored_feed(spark, data_dir)).write.mode("overwrite").parquet(path)
+    return {"risk_cube": path}
+
+
 def run_score_landed_files(spark: SparkSession, data_dir: str, output_dir: str, config_id: int = 1) -> dict[str, str]:
     """Landed CSV files to a scored table: parse, quarantine invalid files, clean, train, score.
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardrisk.config import DEFAULT_THRESHOLD, V_COLUMNS
-from cardrisk.operators import insights, metrics
+from cardrisk.operators import cube, insights, metrics
 from cardrisk.operators.model import with_reasons
 from cardrisk.operators.scoring import blend_scores, score_each_row
 from cardrisk.plans.common import clean_feed, enriched_feed, scored_feed, scored_table, stored_config, stored_model
@@ -137,3 +137,8 @@ def flag_reasons(spark: SparkSession, data_dir: str, threshold: float = DEFAULT_
     flagged = blend_scores(reliable_checkpoint(rows), config).where(F.col("final_risk_score") >= threshold)
     reasons = flagged.select("txn_id", "received_at", F.posexplode("reasons").alias("place", "reason"))
     return reasons.select("txn_id", "received_at", (F.col("place") + 1).alias("rank"), "reason.*")
+
+
+def risk_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and sums per merchant, date, histogram bin and threshold step, from which other reports add up."""
+    return cube.risk_cube(scored_feed(spark, data_dir))
