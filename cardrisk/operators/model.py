@@ -3,8 +3,9 @@
 Scoring is a plain column expression ``1 / (1 + exp(-(b + sum w_i x_i)))``
 with the coefficients as literals, so it runs inside whole-stage codegen and
 needs no vector column or Python code.  Training is a distributed Newton
-iteration: each pass returns per-task gradient and Hessian sums, so only
-class counts, the amount scaler and 30 x 30 partial sums reach the driver.
+iteration over one stored copy of the rows: the executors add up the gradient and
+the Hessian of all tasks, so only class counts, the amount scaler and one sum for each
+pass reach the driver, whatever the number of tasks.
 """
 
 from __future__ import annotations
@@ -17,7 +18,8 @@ from pyspark.sql import functions as F
 from cardrisk.config import FEATURE_COLUMNS, V_COLUMNS, LinearModel
 from cardrisk.functions.expressions import nan_to_null
 from cardrisk.functions.ranking import running_sum_before
-from cardrisk.operators.features import amount_moments, scaled_amount, scaler_divisor
+from cardrisk.operators.features import scaled_amount, scaler_divisor
+from cardrisk.session import reliable_checkpoint
 
 # Largest absolute change in coefficients accepted as convergence of the fit,
 # and the iteration budget.
@@ -139,11 +141,6 @@ def predict_fraud_probability(df: DataFrame, model: LinearModel) -> DataFrame:
     return df.withColumn("ml_probability", probability(model))
 
 
-def class_counts(df: DataFrame) -> dict[int, int]:
-    """Rows per label; at most two small numbers reach the driver."""
-    return {int(r["Class"]): int(r["rows"]) for r in df.groupBy("Class").agg(F.count(F.lit(1)).alias("rows")).collect()}
-
-
 def balanced_class_weights(df: DataFrame) -> DataFrame:
     """One row per label present: ``rows`` and ``weight = n / (2 * rows)``.
 
@@ -177,10 +174,10 @@ def training_summary(df: DataFrame) -> DataFrame:
 
 
 def _newton_partials(features: Sequence[str], label: str, weight: str, beta: list[float]):
-    """Per-task loss, gradient and Hessian of the weighted log-loss at ``beta``.
+    """Per-task loss, gradient and upper half of the Hessian of the weighted log-loss at ``beta``, numbered in that order.
 
-    Runs inside ``mapInPandas`` on Arrow batches; each task emits one row of
-    partial sums (a 30 x 30 matrix at most), never its input rows.
+    Runs inside ``mapInPandas`` on Arrow batches; each task emits a few hundred
+    sums, never its input rows.
     """
     import numpy as np
     import pandas as pd
@@ -192,11 +189,7 @@ def _newton_partials(features: Sequence[str], label: str, weight: str, beta: lis
         loss = 0.0
         grad = np.zeros(k)
         hess = np.zeros((k, k))
-        seen = False
         for pdf in batches:
-            if pdf.empty:
-                continue
-            seen = True
             x = np.column_stack([np.ones(len(pdf)), pdf[list(features)].to_numpy(dtype=float)])
             y = pdf[label].to_numpy(dtype=float)
             w = pdf[weight].to_numpy(dtype=float)
@@ -206,8 +199,8 @@ def _newton_partials(features: Sequence[str], label: str, weight: str, beta: lis
             loss += float(np.sum(w * (np.logaddexp(0.0, z) - y * z)))
             grad += x.T @ (w * (p - y))
             hess += (x * (w * p * (1.0 - p))[:, None]).T @ x
-        if seen:
-            yield pd.DataFrame({"loss": [loss], "grad": [grad.tolist()], "hess": [hess.ravel().tolist()]})
+        sums = np.concatenate([[loss], grad, hess[np.triu_indices(k)]])
+        yield pd.DataFrame({"position": np.arange(len(sums)), "value": sums})
 
     return fn
 
@@ -223,8 +216,8 @@ def fit_logistic_newton(
 ) -> list[float]:
     """Minimise ``sum w_i logloss_i + l2/2 ||beta_features||^2`` by Newton's method.
 
-    Each iteration is one distributed pass: tasks return partial loss,
-    gradient and Hessian sums, which the driver adds and uses to solve a
+    Each iteration is one distributed pass: the executors add up the tasks' loss,
+    gradient and Hessian, and the driver uses the sums to solve a
     small (features + 1) linear system.  The objective is strictly convex,
     so the iteration converges quadratically to its unique optimum; a step
     that would raise the objective is halved.  Returns ``[intercept, *coefs]``.
@@ -234,15 +227,17 @@ def fit_logistic_newton(
     k = len(features) + 1
     penalty = np.eye(k) * l2
     penalty[0, 0] = 0.0
-    schema = "loss double, grad array<double>, hess array<double>"
+    upper = np.triu_indices(k)
 
     def evaluate(beta):
-        parts = data.mapInPandas(_newton_partials(features, label, weight, beta.tolist()), schema).collect()
-        loss = sum(r["loss"] for r in parts)
-        grad = np.sum([np.asarray(r["grad"]) for r in parts], axis=0) if parts else np.zeros(k)
-        hess = np.sum([np.asarray(r["hess"]).reshape(k, k) for r in parts], axis=0) if parts else np.zeros((k, k))
-        loss += 0.5 * float(beta @ penalty @ beta)
-        return loss, grad + penalty @ beta, hess + penalty
+        parts = data.mapInPandas(_newton_partials(features, label, weight, beta.tolist()), "position int, value double")
+        sums = np.zeros(1 + k + len(upper[0]))
+        for row in parts.groupBy("position").agg(F.sum("value").alias("value")).collect():
+            sums[row["position"]] = row["value"]
+        hess = np.zeros((k, k))
+        hess[upper] = hess.T[upper] = sums[1 + k :]
+        loss = float(sums[0]) + 0.5 * float(beta @ penalty @ beta)
+        return loss, sums[1 : 1 + k] + penalty @ beta, hess + penalty
 
     beta = np.zeros(k)
     loss, grad, hess = evaluate(beta)
@@ -264,50 +259,64 @@ def fit_logistic_newton(
     raise RuntimeError(f"the fit did not converge within {max_iter} iterations and a tolerance of {tol}")
 
 
-def train_fraud_model(
-    df: DataFrame,
+def training_rows(df: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """What training and scoring need of clean rows, stored once, so that ``df`` is computed a single time."""
+    return reliable_checkpoint(df.select(*keys, *V_COLUMNS, "Amount", F.col("Class").cast("int").alias("Class")))
+
+
+def fit_fraud_model(
+    rows: DataFrame,
     model_id: int = 0,
     model_name: str = "trained",
     tol: float = FIT_TOLERANCE,
     max_iter: int = FIT_MAX_ITERATIONS,
 ) -> LinearModel:
-    """Fit the class-balanced L2 logistic model on clean rows.
+    """Fit the class-balanced L2 logistic model on stored rows, such as those of :func:`training_rows`.
 
     The objective is ``sum_i w_i * logloss_i + 0.5 * ||beta||^2`` with the
     intercept unpenalised, balanced class weights (``n / (2 * rows in the
     class)``) and raw features: ``V1``..``V28`` and the z-scored amount.  It
-    is minimised exactly by :func:`fit_logistic_newton` over a persisted
-    copy of the feature columns.  Fails when the rows hold only one class.
+    is minimised exactly by :func:`fit_logistic_newton`.  One aggregate gives the class
+    counts and the amount scaler.  Fails when the rows hold only one class or an infinite feature.
     """
     from pyspark import StorageLevel
 
-    counts = class_counts(df)
-    if len([c for c, rows in counts.items() if rows > 0]) < 2 or set(counts) - {0, 1}:
-        raise ValueError(f"training needs both classes 0 and 1, got row counts {counts}")
-    if not df.where(F.exists(F.array(*V_COLUMNS, "Amount"), lambda x: F.abs(x) == float("inf"))).isEmpty():
-        raise ValueError("training needs finite features, but some rows hold an infinite value")
-    n, mean, sd = amount_moments(df)
-    features = df.select(
-        *V_COLUMNS,
-        scaled_amount(mean, sd).alias("Amount_scaled"),
-        F.col("Class").cast("double").alias("label"),
-    )
-    weighted = with_balanced_weight(features.withColumn("Class", F.col("label")), counts)
-    data = weighted.select(*FEATURE_COLUMNS, "label", "weight").persist(StorageLevel.MEMORY_AND_DISK)
+    label = F.col("Class")
+    infinite = F.exists(F.array(*V_COLUMNS, "Amount"), lambda x: F.abs(x) == float("inf"))
+    facts = rows.agg(
+        F.count_if(label == 0).alias("0"),
+        F.count_if(label == 1).alias("1"),
+        F.count_if(~label.isin(0, 1)).alias("other"),
+        F.count_if(infinite).alias("infinite"),
+        F.avg("Amount").alias("mean"),
+        F.stddev_pop("Amount").alias("sd"),
+    ).first()
+    counts = {0: facts["0"], 1: facts["1"]}
+    if not facts["0"] or not facts["1"] or facts["other"]:
+        raise ValueError(f"training needs both classes 0 and 1, got row counts {counts} and {facts['other']} other rows")
+    if facts["infinite"]:
+        raise ValueError(f"training needs finite features, but {facts['infinite']} rows hold an infinite value")
+    features = rows.select(*V_COLUMNS, scaled_amount(facts["mean"], facts["sd"]).alias("Amount_scaled"), "Class")
+    data = with_balanced_weight(features, counts).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        beta = fit_logistic_newton(data, FEATURE_COLUMNS, tol=tol, max_iter=max_iter)
+        beta = fit_logistic_newton(data, FEATURE_COLUMNS, label="Class", tol=tol, max_iter=max_iter)
     finally:
         data.unpersist()
     return LinearModel(
         intercept=float(beta[0]),
         weights=tuple(float(v) for v in beta[1:]),
-        amount_mean=float(mean),
-        amount_std=scaler_divisor(sd),
+        amount_mean=float(facts["mean"]),
+        amount_std=scaler_divisor(facts["sd"]),
         model_id=model_id,
         model_name=model_name,
     )
 
 
+def train_fraud_model(df: DataFrame, tol: float = FIT_TOLERANCE, max_iter: int = FIT_MAX_ITERATIONS) -> LinearModel:
+    """Fit the model on all rows of ``df``, which are computed once."""
+    return fit_fraud_model(training_rows(df), tol=tol, max_iter=max_iter)
+
+
 def coefficients_frame(spark, model: LinearModel) -> DataFrame:
     """The model as 30 rows ``(position, term, coefficient)``; position 0 is the intercept."""
     rows = [(0, "intercept", float(model.intercept))]
@@ -344,8 +353,9 @@ def train_and_score(df: DataFrame, keys: Sequence[str] = ("txn_id", "received_at
     Returns the fitted model (with its scaler) and ``keys``, ``Amount_scaled``
     and ``ml_probability`` per row.
     """
-    model = train_fraud_model(df)
-    scored = df.select(
+    rows = training_rows(df, keys)
+    model = fit_fraud_model(rows)
+    scored = rows.select(
         *keys,
         scaled_amount(model.amount_mean, model.amount_std).alias("Amount_scaled"),
         probability(model).alias("ml_probability"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cardrisk.config import V_COLUMNS, LinearModel, RuleConfig
 from cardrisk.functions.ranking import running_sum_before
 from cardrisk.operators.metrics import transaction_date
-from cardrisk.operators.model import probability, roc_auc, train_fraud_model
+from cardrisk.operators.model import fit_fraud_model, probability, roc_auc
 from cardrisk.operators.rules import STANDARD, amount_score, off_hours_score, rule_risk, velocity_score
 from cardrisk.operators.scoring import hybrid_score, risk_label
 from cardrisk.session import reliable_checkpoint
@@ -122,7 +122,7 @@ def weekly_models(clean: DataFrame) -> tuple[list[tuple[object, LinearModel]], D
         if n:
             records.append((w["week_start"], train_rows, train_frauds, w["test_rows"], w["test_frauds"]))
             if 0 < train_frauds < train_rows:
-                model = train_fraud_model(rows.where(F.col("week_start") < F.lit(w["week_start"])), n, f"week of {w['week_start']}")
+                model = fit_fraud_model(rows.where(F.col("week_start") < F.lit(w["week_start"])), n, f"week of {w['week_start']}")
                 models.append((w["week_start"], model))
                 test = rows.where((F.col("week_start") == F.lit(w["week_start"])) & F.col("_new"))
                 test = test.select("week_start", "Class", probability(model).alias("ml_probability"))

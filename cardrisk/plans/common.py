@@ -31,6 +31,12 @@ def enriched_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich_transactions(clean_feed(spark, data_dir))
 
 
+def stored_feed(spark: SparkSession, data_dir: str, with_features: bool = False) -> DataFrame:
+    """The enriched feed written once, for rules that count over the rows they are joined to."""
+    feed = enriched_feed(spark, data_dir)
+    return reliable_checkpoint(feed if with_features else feed.drop(*V_COLUMNS))
+
+
 def stored_model(spark: SparkSession, data_dir: str, model_id: int = STANDARD_MODEL_ID) -> LinearModel:
     return load_model(read_risk_models(spark, data_dir), model_id)
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardrisk.operators.enrich import assign_synthetic_ids, derive_transaction_time
-from cardrisk.operators.model import probability, train_fraud_model
+from cardrisk.operators.model import fit_fraud_model, probability
 from cardrisk.operators.quality import clean_from_groups, feed_groups
 from cardrisk.operators.scoring import hybrid_score, risk_label
 from cardrisk.operators.rules import amount_score, off_hours_score, rule_risk, velocity_score, with_customer_rows
@@ -57,10 +57,11 @@ def clean_landed_rows(parsed: DataFrame) -> DataFrame:
 
 
 def score_landed_rows(clean: DataFrame, config) -> tuple[object, DataFrame]:
-    """Enrich clean file rows, fit the balanced model on them, and score them."""
+    """Enrich clean file rows, fit the balanced model on them, and score them; the rows are cleaned once and stored."""
+    clean = reliable_checkpoint(clean)
     line_key = F.concat_ws(":", F.col("file_name"), F.col("line_no").cast("string"))
     enriched = assign_synthetic_ids(derive_transaction_time(clean), key=line_key)
-    model = train_fraud_model(clean)
+    model = fit_fraud_model(clean)
     with_counts = with_customer_rows(enriched)
     prob = probability(model)
     rr = rule_risk(amount_score(config), velocity_score(config), off_hours_score(config))

@@ -13,14 +13,17 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cardrisk.config import DEFAULT_THRESHOLD
 from cardrisk.operators.cube import risk_cube
 from cardrisk.operators.enrich import enrich_transactions
-from cardrisk.operators.model import coefficients_frame, model_record
+from cardrisk.operators.metrics import all_metrics, high_risk_transactions
+from cardrisk.operators.model import coefficients_frame, model_record, train_and_score
 from cardrisk.operators.quality import audit_from_groups, clean_from_groups, feed_groups, quarantine_rejected_rows, validate_schema
 from cardrisk.operators.scopes import scoped_report
 from cardrisk.operators.scoring import score_transactions
-from cardrisk.plans.common import scored_feed, stored_config, stored_model
+from cardrisk.plans.common import clean_feed, scored_feed, scored_table, stored_config, stored_model
 from cardrisk.plans.feeds import clean_landed_rows, landed_groups, score_landed_rows
+from cardrisk.session import reliable_checkpoint
 from cardrisk.sources import feed_files
 from cardrisk.sources.tables import read_feed_lines, read_report_requests, read_transactions
 
@@ -33,24 +36,26 @@ def score_card_feed(spark: SparkSession, data_dir: str, model_id: int = 1, confi
     enriched = enrich_transactions(clean_from_groups(feed_groups(feed), feed.columns, ["txn_id"]))
     model = stored_model(spark, data_dir, model_id)
     config = stored_config(spark, data_dir, config_id)
-    return score_transactions(enriched, model, config)
+    return score_transactions(reliable_checkpoint(enriched), model, config)
 
 
 def run_score_card_feed(
     spark: SparkSession, data_dir: str, output_dir: str, model_id: int = 1, config_id: int = 1
 ) -> dict[str, str]:
-    """Write the cleaning audit, the quarantine and the scored table under ``output_dir``.
+    """Write the cleaning audit, the quarantine, the clean table and the scored table under ``output_dir``.
 
     The payload groups (the shared core of cleaning and its audit) are
     written once and both outputs read them back.
     """
     feed = validate_schema(read_transactions(spark, data_dir))
-    paths = {name: os.path.join(output_dir, name) for name in ("groups", "cleaning_audit", "quarantine", "scored")}
+    paths = {name: os.path.join(output_dir, name) for name in ("groups", "cleaning_audit", "quarantine", "clean", "scored")}
     feed_groups(feed).write.mode("overwrite").parquet(paths["groups"])
     groups = spark.read.parquet(paths["groups"])
     audit_from_groups(groups).coalesce(1).write.mode("overwrite").parquet(paths["cleaning_audit"])
     quarantine_rejected_rows(feed).write.mode("overwrite").parquet(paths["quarantine"])
     enriched = enrich_transactions(clean_from_groups(groups, feed.columns, ["txn_id"]))
+    enriched.write.mode("overwrite").parquet(paths["clean"])
+    enriched = spark.read.parquet(paths["clean"])
     scored = score_transactions(enriched, stored_model(spark, data_dir, model_id), stored_config(spark, data_dir, config_id))
     scored.write.mode("overwrite").parquet(paths["scored"])
     return paths
@@ -72,6 +77,25 @@ def run_risk_cube(spark: SparkSession, data_dir: str, output_dir: str) -> dict[s
     return {"risk_cube": path}
 
 
+def run_train_and_score(spark: SparkSession, data_dir: str, output_dir: str) -> dict[str, str]:
+    """Train on the clean feed and keep the ``model`` record with its scaler, its ``coefficients`` and the ``scores`` together."""
+    paths = {name: os.path.join(output_dir, name) for name in ("model", "coefficients", "scores")}
+    model, scores = train_and_score(clean_feed(spark, data_dir))
+    model_record(spark, model).write.mode("overwrite").parquet(paths["model"])
+    coefficients_frame(spark, model).write.mode("overwrite").parquet(paths["coefficients"])
+    scores.write.mode("overwrite").parquet(paths["scores"])
+    return paths
+
+
+def run_all_metrics(spark: SparkSession, data_dir: str, output_dir: str, threshold: float = DEFAULT_THRESHOLD) -> dict[str, str]:
+    """Write all metrics and, beside them, the ``flagged`` rows at or above the same threshold."""
+    paths = {name: os.path.join(output_dir, name) for name in ("metrics", "flagged")}
+    scored = scored_table(spark, data_dir)
+    all_metrics(scored, threshold).write.mode("overwrite").parquet(paths["metrics"])
+    high_risk_transactions(scored, threshold).write.mode("overwrite").parquet(paths["flagged"])
+    return paths
+
+
 def run_score_landed_files(spark: SparkSession, data_dir: str, output_dir: str, config_id: int = 1) -> dict[str, str]:
     """Landed CSV files to a scored table: parse, quarantine invalid files, clean, train, score.
 

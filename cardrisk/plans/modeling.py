@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from cardrisk.config import MAX_INLINE_VARIANTS
 from cardrisk.operators import features, model
 from cardrisk.plans.common import clean_feed
+from cardrisk.session import reliable_checkpoint
 from cardrisk.sources.tables import read_risk_models
 
 KEYS = ("txn_id", "received_at")
@@ -57,6 +58,8 @@ def model_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     models = model.load_models(read_risk_models(spark, data_dir))
     clean = clean_feed(spark, data_dir)
+    if len(models) > MAX_INLINE_VARIANTS:
+        clean = reliable_checkpoint(clean)
     frames = []
     for start in range(0, len(models), MAX_INLINE_VARIANTS):
         chunk = models[start : start + MAX_INLINE_VARIANTS]

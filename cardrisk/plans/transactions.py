@@ -15,7 +15,7 @@ from cardrisk.operators.metrics import customer_velocity_profile as velocity_pro
 from cardrisk.operators.model import load_models
 from cardrisk.operators.rules import STANDARD, load_configs
 from cardrisk.operators.scoring import scored_variants
-from cardrisk.plans.common import clean_feed, enriched_feed, scored_feed, stored_model
+from cardrisk.plans.common import clean_feed, enriched_feed, scored_feed, stored_feed, stored_model
 from cardrisk.sources.tables import read_risk_configs, read_risk_models, read_transactions
 
 KEYS = ("txn_id", "received_at")
@@ -68,7 +68,7 @@ def rule_amount_tier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_customer_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per customer over the whole clean feed and the velocity score."""
-    scored = rules.rule_customer_velocity(enriched_feed(spark, data_dir))
+    scored = rules.rule_customer_velocity(stored_feed(spark, data_dir))
     return scored.select(*KEYS, "customer_id", "customer_rows", "velocity_score")
 
 
@@ -79,7 +79,7 @@ def rule_off_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three rule scores and their clipped sum."""
-    scored = rules.apply_rules(enriched_feed(spark, data_dir))
+    scored = rules.apply_rules(stored_feed(spark, data_dir))
     return scored.select(*KEYS, "amount_score", "velocity_score", "off_hours_score", "rule_risk")
 
 
@@ -106,9 +106,10 @@ def rule_config_backtest(spark: SparkSession, data_dir: str, model_id: int = 1)
     """
     model = stored_model(spark, data_dir, model_id)
     configs = load_configs(read_risk_configs(spark, data_dir))
+    feed = stored_feed(spark, data_dir, with_features=True)
     frames = []
     for start in range(0, len(configs), MAX_INLINE_VARIANTS):
-        frames.append(scored_variants(enriched_feed(spark, data_dir), [model], configs[start : start + MAX_INLINE_VARIANTS]))
+        frames.append(scored_variants(feed, [model], configs[start : start + MAX_INLINE_VARIANTS]))
     variants = frames[0]
     for f in frames[1:]:
         variants = variants.unionByName(f)
@@ -132,9 +133,10 @@ def model_comparison(spark: SparkSession, data_dir: str, config_id: int = 1) ->
 
     config = stored_config(spark, data_dir, config_id)
     models = load_models(read_risk_models(spark, data_dir))
+    feed = stored_feed(spark, data_dir, with_features=True)
     frames = []
     for start in range(0, len(models), MAX_INLINE_VARIANTS):
-        frames.append(scored_variants(enriched_feed(spark, data_dir), models[start : start + MAX_INLINE_VARIANTS], [config]))
+        frames.append(scored_variants(feed, models[start : start + MAX_INLINE_VARIANTS], [config]))
     variants = frames[0]
     for f in frames[1:]:
         variants = variants.unionByName(f)
