@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardrisk.config import DEFAULT_THRESHOLD
 from cardrisk.operators.cube import risk_cube
@@ -23,9 +24,9 @@ from cardrisk.operators.scopes import scoped_report
 from cardrisk.operators.scoring import score_transactions
 from cardrisk.plans.common import clean_feed, scored_feed, scored_table, stored_config, stored_model
 from cardrisk.plans.feeds import clean_landed_rows, landed_groups, score_landed_rows
+from cardrisk.plans.ingest import ingested_rows, run_ingest
 from cardrisk.session import reliable_checkpoint
-from cardrisk.sources import feed_files
-from cardrisk.sources.tables import read_feed_lines, read_report_requests, read_transactions
+from cardrisk.sources.tables import read_report_requests, read_transactions
 
 SCORED_FEED_COLUMNS_EXTRA = ("rule_risk", "ml_probability", "final_risk_score", "risk_label")
 
@@ -99,16 +100,16 @@ def run_all_metrics(spark: SparkSession, data_dir: str, output_dir: str, thresho
 def run_score_landed_files(spark: SparkSession, data_dir: str, output_dir: str, config_id: int = 1) -> dict[str, str]:
     """Landed CSV files to a scored table: parse, quarantine invalid files, clean, train, score.
 
-    Writes ``parsed``, ``invalid_files``, ``cleaning_audit``, ``model``,
-    ``coefficients`` and ``scored`` under ``output_dir``.  Fails when the
+    Writes ``ingest`` (parsed rows and the ledger of files), ``invalid_files``, ``cleaning_audit``,
+    ``model``, ``coefficients`` and ``scored`` under ``output_dir``.  A rerun parses only
+    files that no earlier run has finished, and scores the rows of all.  Fails when the
     clean rows hold only one class.
     """
-    lines = read_feed_lines(spark, data_dir)
-    names = ("parsed", "invalid_files", "cleaning_audit", "model", "coefficients", "scored")
+    names = ("ingest", "invalid_files", "cleaning_audit", "model", "coefficients", "scored")
     paths = {name: os.path.join(output_dir, name) for name in names}
-    feed_files.invalid_feed_files(lines).write.mode("overwrite").parquet(paths["invalid_files"])
-    feed_files.parse_feed_lines(lines).write.mode("overwrite").parquet(paths["parsed"])
-    parsed = spark.read.parquet(paths["parsed"])
+    files = run_ingest(spark, data_dir, paths["ingest"])
+    files.where(F.size("missing_columns") > 0).drop("batch").write.mode("overwrite").parquet(paths["invalid_files"])
+    parsed = ingested_rows(spark, paths["ingest"])
     clean = clean_landed_rows(parsed)
     audit = audit_from_groups(landed_groups(parsed))
     audit.coalesce(1).write.mode("overwrite").parquet(paths["cleaning_audit"])
