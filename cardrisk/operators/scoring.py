@@ -60,7 +60,12 @@ def blend_scores(df: DataFrame, config: RuleConfig = STANDARD) -> DataFrame:
 
     ``df`` comes from :func:`score_each_row`; it no longer needs the model's features.
     """
-    scored = with_customer_rows(df).withColumn("velocity_score", velocity_score(config))
+    return blend_counted(with_customer_rows(df), config)
+
+
+def blend_counted(df: DataFrame, config: RuleConfig = STANDARD) -> DataFrame:
+    """Add the velocity score and the blended score and label to rows that know their ``customer_rows``."""
+    scored = df.withColumn("velocity_score", velocity_score(config))
     scored = scored.withColumn("rule_risk", rule_risk("amount_score", "velocity_score", "off_hours_score"))
     scored = scored.withColumn("final_risk_score", hybrid_score("rule_risk", "ml_probability", config))
     return scored.withColumn("risk_label", risk_label("final_risk_score", config))

@@ -21,6 +21,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 BATCH = "_batch"
+# State in RocksDB may outgrow an executor's memory.
+PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def publish_changes(
@@ -41,7 +44,13 @@ def publish_changes(
         .option("checkpointLocation", checkpoint_dir)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    conf = aggregated.sparkSession.conf
+    before = conf.get(PROVIDER)
+    conf.set(PROVIDER, ROCKS_DB)  # a query keeps the settings it is started with
+    try:
+        return writer.start()
+    finally:
+        conf.set(PROVIDER, before)
 
 
 def current_state(spark: SparkSession, log_dir: str, key_cols: Sequence[str]) -> DataFrame:

@@ -6,12 +6,9 @@ query and exposes the current result as a ``DataFrame``:
 
 * the latest delivery per ``txn_id`` (an upsert kept in the state store);
 * the cleaning groups (rows grouped by payload, as in batch cleaning), from
-  which the running audit, the clean rows and -- with the stored model and
-  rules -- the scored feed and its reports follow.  Scores are derived from
-  the current groups, so a row scored early ends with the velocity score its
-  customer's final count gives, and every report built on the scored feed
-  (daily trend, hourly windows, ranking, alerts) counts late rows on their
-  own event dates;
+  which the running audit follows;
+* reports over the scored feed that :mod:`cardrisk.streaming.scoring` keeps (daily trend,
+  hourly windows, ranking, alerts), with late rows on their own event dates;
 * parsed rows of valid feed files, appended exactly once per file.
 """
 
@@ -23,20 +20,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cardrisk.config import LinearModel, RuleConfig
-from cardrisk.operators.enrich import enrich_transactions
 from cardrisk.operators.metrics import SCORE, daily_risk_trend, merchant_ranking
-from cardrisk.operators.quality import _COPIES, _KEEP, _NULL_FLAG, _PAYLOAD, audit_from_groups, clean_from_groups, row_has_null
-from cardrisk.operators.scoring import score_transactions
+from cardrisk.operators.quality import _COPIES, _KEEP, _NULL_FLAG, _PAYLOAD, audit_from_groups, row_has_null
 from cardrisk.sources import feed_files
 from cardrisk.streaming.changelog import current_state, publish_changes
 
-STREAM_SCORED_COLUMNS = (
-    "txn_id", "received_at", "merchant_id", "customer_id", "transaction_time", "Amount", "Class",
-    "rule_risk", "ml_probability", "final_risk_score", "risk_label",
-)
-
-
 def read_arrivals(spark: SparkSession, arrivals_dir: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
     """Stream the Parquet files of ``arrivals_dir`` in arrival order, a few files per micro-batch."""
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(arrivals_dir)
@@ -84,15 +72,6 @@ def running_audit(spark: SparkSession, out_dir: str) -> DataFrame:
     return audit_from_groups(current_groups(spark, out_dir)).orderBy("position")
 
 
-def current_scored(
-    spark: SparkSession, out_dir: str, columns: list[str], model: LinearModel, config: RuleConfig, key: str = "txn_id"
-) -> DataFrame:
-    """The scored feed over everything arrived so far, with current velocity counts."""
-    clean = clean_from_groups(current_groups(spark, out_dir), columns, [key])
-    scored = score_transactions(enrich_transactions(clean), model, config)
-    return scored.select(*STREAM_SCORED_COLUMNS)
-
-
 def high_risk_alerts(scored: DataFrame, threshold: float = 0.70) -> DataFrame:
     """One alert per delivery whose current score reaches ``threshold``, with that score."""
     return scored.where(F.col(SCORE) >= F.lit(threshold)).select(
