@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cardrisk.config import V_COLUMNS, LinearModel, RuleConfig
-from cardrisk.operators import deliveries
+from cardrisk.operators import activity, deliveries
 from cardrisk.operators.enrich import enrich_transactions
 from cardrisk.operators.quality import clean_transactions
 from cardrisk.operators.scoring import blend_scores, score_each_row
@@ -29,6 +29,22 @@ def delivery_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.delivery_corrections(read_transactions(spark, data_dir))
 
 
+def current_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest delivery of every transaction, cleaned, with its transaction time, written once without the model's features."""
+    latest = reliable_checkpoint(deliveries.upsert_transactions(read_transactions(spark, data_dir)))
+    return reliable_checkpoint(enrich_transactions(clean_transactions(latest)).drop(*V_COLUMNS))
+
+
+def recent_customer_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each transaction with its customer's activity in the hour, day and week before it."""
+    return activity.recent_customer_activity(current_feed(spark, data_dir))
+
+
+def compromised_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merchants whose customers suffer fraud elsewhere afterwards, compared with all merchants."""
+    return activity.compromised_merchants(current_feed(spark, data_dir))
+
+
 def score_current(latest: DataFrame, model: LinearModel, config: RuleConfig) -> DataFrame:
     """Clean, enrich and score a table of current transactions; velocity counts run over its rows only.
 
