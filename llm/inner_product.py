@@ -9,12 +9,15 @@ sum without it.  Processing stops when that leaves few rows, or when no segment
 left; these rows are scored exactly, so the result is exact either way.
 
 Every block of vectors meets every block of the given queries; each pair yields k rows for
-each query.  Vectors that are null or hold a null or non-finite component take no part.
+each query.  Where components are so far apart that segments would be many and nearly empty,
+all rows of a block are scored exactly.  Vectors that are null or hold a null or non-finite component take
+no part; vectors of different lengths are never compared; a score beyond the range of a long counts as its end.
 """
 
 from __future__ import annotations
 
 import heapq
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -22,12 +25,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from llm.common import saved
-from llm.vectors import K, complete, every, is_query, matrix, part, ranked
+from llm.vectors import K, as_longs, complete, every, is_query, matrix, part, ranked, whole_numbers
 
-#: A component x becomes floor(SCALE * x).
-SCALE = 256
 #: Neighbouring integers that share a segment.
 STEP = 4
+#: Segments of a block at most; beyond that it has no index.
+SEGMENTS = 1 << 18
 #: Vectors, and queries, of a block.
 BLOCK, QUERY_BLOCK = 8192, 4096
 #: Rounds in which a query's segments are processed; the proof is tried after each.
@@ -36,6 +39,16 @@ ROUNDS = 6
 FEW = 200
 
 
+def best_rows(values: np.ndarray, queries: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each query, rows that hold its ``k`` highest inner products, and maybe others, with their exact scores."""
+    exact = values.dtype == object or queries.dtype == object
+    if exact or (int(values.max()) - int(values.min())) // STEP * values.shape[1] > SEGMENTS:
+        every_row = np.arange(len(values))
+        return ((every_row, as_longs(values @ query)) for query in queries)
+    index = ImpactIndex(values)
+    return (index.best(query, k) for query in queries)
+
+
 class ImpactIndex:
     """Segments of rows with the same quantised component, for each dimension of a block."""
 
@@ -78,8 +91,7 @@ class ImpactIndex:
 
 def highest(vectors: DataFrame, k: int = K) -> DataFrame:
     """(query_id, rank, vec_id, score): the ``k`` highest inner products for each query of ``vectors`` (vec_id, embedding, ...)."""
-    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * SCALE).cast("int"))
-    usable = saved(vectors.where(complete(F.col("embedding"))).select("vec_id", whole.alias("vector")))
+    usable = saved(vectors.where(complete(F.col("embedding"))).select("vec_id", F.col("embedding").alias("vector"), F.size("embedding").alias("size")))
     sizes = usable.agg(F.count("*").alias("all"), F.count_if(is_query(F.col("vec_id"))).alias("queries")).first()
     blocks, query_blocks = (max(1, -(-sizes[n] // most)) for n, most in (("all", BLOCK), ("queries", QUERY_BLOCK)))
     held = usable.withColumn("block", part("vec_id", blocks)).withColumn("query_block", every(query_blocks))
@@ -88,13 +100,13 @@ def highest(vectors: DataFrame, k: int = K) -> DataFrame:
     def search(asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
         rows = []
         if len(asked) and len(held):
-            index, ids = ImpactIndex(matrix(held["vector"]).astype(np.int64)), held["vec_id"].to_numpy()
-            for query_id, query in zip(asked["vec_id"], matrix(asked["vector"]).astype(np.int64)):
-                places, scores = index.best(query, k + 1)  # one more, as the query may be among them
+            values, queries = (whole_numbers(matrix(side["vector"])) for side in (held, asked))
+            ids = held["vec_id"].to_numpy()
+            for query_id, (places, scores) in zip(asked["vec_id"], best_rows(values, queries, k + 1)):  # one more, as the query may be among them
                 found = ((-s, i) for s, i in zip(scores.tolist(), ids[places].tolist()) if i != query_id)
                 rows += [(query_id, i, -s) for s, i in heapq.nsmallest(k, found)]
         return pd.DataFrame(rows, columns=["query_id", "vec_id", "score"])
 
-    key = ["block", "query_block"]
+    key = ["size", "block", "query_block"]
     found = asked.groupBy(key).cogroup(held.groupBy(key)).applyInPandas(search, "query_id long, vec_id long, score long")
     return ranked(found, "score", k)

@@ -29,23 +29,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from llm.common import saved
-from llm.vectors import complete, every, matrix, part
+from llm.vectors import as_longs, complete, every, matrix, part, whole_numbers
 
-#: A component x becomes floor(SCALE * x).
-SCALE = 256
 #: Segments of a vector, one level after the other.
 LEVELS = (1, 4, 16)
 #: Vectors, and anchors, of a block.
 BLOCK, ANCHOR_BLOCK = 8192, 32_768
-LONG = np.iinfo(np.int64)
-
-
-def whole_numbers(vectors: np.ndarray) -> np.ndarray:
-    """floor(SCALE * x) of each component: as longs where a hundred times any score fits in one, else as Python's integers."""
-    scaled = np.floor(vectors * SCALE)
-    if np.abs(scaled).max(initial=0) ** 2 * vectors.shape[1] < LONG.max / 200:
-        return scaled.astype(np.int64)
-    return np.vectorize(lambda x: int(x * SCALE // 1) if abs(x) < 2**52 else int(x) * SCALE, otypes=[object])(vectors)
 
 
 class SegmentIndex:
@@ -65,8 +54,7 @@ class SegmentIndex:
         return sums, np.sqrt(np.maximum(squares - sums * sums, 0))
 
     def scores(self, rows: np.ndarray, anchor: np.ndarray) -> np.ndarray:
-        found = self.values[rows] @ anchor
-        return np.array([min(max(s, LONG.min), LONG.max) for s in found], np.int64) if found.dtype == object else found
+        return as_longs(self.values[rows] @ anchor)
 
     def best(self, anchor: np.ndarray, rows: np.ndarray, bands: list[tuple[int, int]], k: int) -> tuple[np.ndarray, np.ndarray]:
         """Those of ``rows`` that hold the ``k`` highest scores within each band (lowest, highest), and maybe others, with their scores."""

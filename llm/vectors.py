@@ -1,4 +1,4 @@
-"""What the two vector searches share: valid vectors, and matching groups of bounded size."""
+"""What the vector searches share: valid vectors, and matching groups of bounded size."""
 
 from __future__ import annotations
 
@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 #: Every so many ids a vector is a query.
 QUERY_STEP = 50
 K = 5
+#: A component x becomes floor(SCALE * x).
+SCALE = 256
+LONG = np.iinfo(np.int64)
 
 
 def complete(vector: Column) -> Column:
@@ -37,6 +40,19 @@ def matrix(vectors: pd.Series) -> np.ndarray:
     return np.stack([np.asarray(v, np.float64) for v in vectors])
 
 
+def whole_numbers(vectors: np.ndarray) -> np.ndarray:
+    """floor(SCALE * x) of each component: as longs where a hundred times any score fits in one, else as Python's integers."""
+    scaled = np.floor(vectors * SCALE)
+    if np.abs(scaled).max(initial=0) ** 2 * vectors.shape[1] < LONG.max / 200:
+        return scaled.astype(np.int64)
+    return np.vectorize(lambda x: int(x * SCALE // 1) if abs(x) < 2**52 else int(x) * SCALE, otypes=[object])(vectors)
+
+
+def as_longs(scores: np.ndarray) -> np.ndarray:
+    """Inner products of :func:`whole_numbers` as longs; those beyond the range of a long count as its end."""
+    return np.array([min(max(s, LONG.min), LONG.max) for s in scores], np.int64) if scores.dtype == object else scores
+
+
 def ranked(found: DataFrame, score: str, k: int) -> DataFrame:
     """The ``k`` best of (query_id, vec_id, score) for each query, ties to the smaller vec_id."""
     order = Window.partitionBy("query_id").orderBy(F.desc(score), "vec_id")

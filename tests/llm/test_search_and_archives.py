@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import glob
 import hashlib
+from math import floor
 
 import numpy as np
 import zstandard
@@ -52,6 +53,18 @@ def test_neighbours_of_one_direction_and_many_lengths_come_in_order_of_their_ids
     assert sorted((r["rank"], r.vec_id) for r in found) == [(n, n) for n in range(1, 6)]
 
 
+def test_products_of_large_components_and_other_lengths(spark):
+    for scale in (1.0, 1e4, 3e6, 1e7):
+        rows = [(i, [scale * ((i + 1) * 7 % 11) + 0.3, -0.01 * i]) for i in range(0, 150, 3)]
+        table = spark.createDataFrame([*rows, (50_000, [1.0]), (50_001, [2.0])], "vec_id long, embedding array<double>")
+        whole = {i: [floor(256 * x) for x in v] for i, v in rows}
+        found = inner_product.highest(table).collect()
+        score = {i: min(sum(a * b for a, b in zip(whole[0], v)), 2**63 - 1) for i, v in whole.items() if i}
+        best = sorted(score, key=lambda i: (-score[i], i))[:5]
+        assert sorted((r["rank"], r.vec_id, r.score) for r in found if r.query_id == 0) == [(n, i, score[i]) for n, i in enumerate(best, 1)]
+        assert [(r.vec_id, r.score) for r in found if r.query_id == 50_000] == [(50_001, 256 * 512)]
+
+
 def test_isolated_vectors_find_their_neighbours_beside_tight_clusters(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "BUCKET", 12)  # four directions, as with a million vectors
     rng = np.random.default_rng(5)
