@@ -147,7 +147,8 @@ def hard_negatives(
 
     schema = "anchor_id long, positive_id long, negative_id long, positive_score long, negative_score long"
     hardest_first = Window.partitionBy("anchor_id", "positive_id").orderBy(F.desc("negative_score"), "negative_id")
-    ranked = _search(paired, usable, other_label, schema).withColumn("rank", F.row_number().over(hardest_first))
+    found = saved(_search(paired, usable, other_label, schema))  # as a caller may need no column, such as for a count
+    ranked = found.withColumn("rank", F.row_number().over(hardest_first))
     return ranked.where(F.col("rank") <= negatives).select(
         "anchor_id", "positive_id", "rank", "negative_id", "positive_score", "negative_score"
     )

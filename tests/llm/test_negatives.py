@@ -44,6 +44,7 @@ def test_hard_negatives_equal_brute_force(spark, monkeypatch, block):
     wanted = brute_force(rows)
     assert wanted and mined(spark, rows + odd + rows[:50]) == wanted
     assert mined(spark, []) == []
+    assert negatives.hard_negatives(spark.createDataFrame([(*r, 1, "x") for r in rows], SCHEMA)).count() == len(wanted)
 
 
 def test_large_components_and_other_lengths(spark):
