@@ -11,8 +11,12 @@ blame; which ones follows from how much more often they stand in toxic than in
 harmless texts, and from what else could explain the labels of their texts.  The Nyström method maps each word to its kernel values
 with landmark words, in which a linear machine is fitted.  Because the kernel's
 features can be listed, the fitted machine folds into one weight for each
-subsequence, and scoring a text is a sum of weights along its words: the score of
-a text is that of its worst word.
+subsequence, and scoring a text is a sum of weights along its words.  A text is
+judged by its worst word, and by whether other words in it are bad as well.
+
+A long run of letters, as in text without spaces or words joined by hyphens or
+slashes, is read through windows of the lengths that insults have, each judged like a
+word of its own.
 
 Null and empty texts, and texts without a word of ``LENGTH`` letters, get the
 score of harmless words.  Texts of any length are read whole, in pieces.
@@ -20,7 +24,9 @@ score of harmless words.  Texts of any length are read whole, in pieces.
 
 from __future__ import annotations
 
+import re
 import unicodedata
+import warnings
 import zlib
 from collections import Counter
 from collections.abc import Iterator
@@ -40,6 +46,14 @@ DECAY = 0.5
 #: Labelled texts of each class from which the machine learns, and the length up to which they are used.
 SAMPLE = 1200
 SAMPLE_CHARACTERS = 20_000
+#: Letters from which a run is read through windows, and the windows' lengths.
+LONG_RUN = 13
+WINDOWS = (5, 7, 10)
+#: A longer run in a labelled text is cut at its hyphens and the like, then into at most so many windows.
+LONGEST_WORD = 40
+WINDOWS_PER_RUN = 2000
+#: The words whose margins a text is judged by: the worst one and the one in this place.
+FURTHER_WORD = 3
 #: Texts for which a word must be to blame to count as an insult.
 LEAST_BLAME = 2.5
 #: The least log-odds between toxic and harmless texts of a word that can be an insult.
@@ -124,38 +138,68 @@ _NORMS = _norms()
 
 
 def _word_margins(text: str, weights: np.ndarray) -> np.ndarray:
-    """The sum of weights along each word of ``text``, for words of unit length in the kernel's space."""
+    """The sum of weights along each word of ``text``, for words of unit length in the kernel's space.
+
+    For a long run of letters it is the largest sum of any window.
+    """
     letters, word = _letters(text)
     if not len(letters):
         return np.zeros(0, np.float32)
-    total = np.zeros(len(letters), np.float32)
+    by_span = np.zeros((SPAN - LENGTH + 1, len(letters)), np.float32)
     for span, number, within in _subsequences(letters, word):
         found = weights.take(number)
         found *= within
         found *= DECAY**span
-        total[: len(number)] += found
+        by_span[span - LENGTH, : len(number)] += found
     first = np.flatnonzero(np.diff(word, prepend=-1))
-    return np.add.reduceat(total, first) / _NORMS[np.minimum(np.diff(first, append=len(word)), 511)]
+    sizes = np.diff(first, append=len(word))
+    margins = np.add.reduceat(by_span.sum(axis=0), first) / _NORMS[np.minimum(sizes, 511)]
+    long = sizes >= LONG_RUN
+    if long.any():
+        margins[long] = _window_margins(by_span, np.repeat(long, sizes), word, sizes[long])
+    return margins
+
+
+def _window_margins(by_span: np.ndarray, long: np.ndarray, word: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The largest sum of any window in each run of the letters marked ``long``; ``sizes`` are the runs' lengths."""
+    own = word[long]
+    before = np.pad(np.cumsum(by_span[:, long], axis=1, dtype=np.float64), ((0, 0), (1, 0)))
+    best = np.full(len(own), -np.inf)
+    for width in WINDOWS:
+        count = len(own) - width + 1
+        total = np.zeros(count)
+        for span in range(LENGTH, min(SPAN, width) + 1):
+            starts = width - span + 1  # places in the window where a subsequence of this span fits
+            total += before[span - LENGTH, starts : starts + count] - before[span - LENGTH, :count]
+        whole = own[:count] == own[width - 1 :]
+        np.maximum(best[:count], np.where(whole, total / _NORMS[width], -np.inf), out=best[:count])
+    return np.maximum.reduceat(best, np.cumsum(sizes) - sizes)
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A weight for each subsequence, and how a text's largest sum becomes a probability."""
+    """A weight for each subsequence, and how a text's largest sums become a probability."""
 
     weights: np.ndarray
-    slope: float
-    offset: float
+    slopes: tuple[float, float] = (1.0, 0.0)
+    offset: float = 0.0
 
-    def margin(self, text: str | None) -> float:
-        """The largest sum of weights of any word; 0 without words."""
-        most = 0.0
+    def evidence(self, text: str | None) -> tuple[float, float]:
+        """The largest sum of weights of any word, and that of the word in place FURTHER_WORD; 0 without such words."""
+        most = np.zeros(FURTHER_WORD)
         for first in range(0, len(text or ""), PIECE):
             margins = _word_margins(text[max(0, first - OVERLAP) : first + PIECE], self.weights)
-            most = max(most, float(margins.max(initial=0.0)))
-        return most
+            # the same word again is no further evidence; equal words have equal sums up to rounding
+            most = np.unique(np.round(np.concatenate([most, np.zeros(FURTHER_WORD), margins[margins > 0]]), 3))[::-1]
+            most = np.pad(most, (0, FURTHER_WORD))[:FURTHER_WORD]
+        return float(most[0]), float(most[-1])
+
+    def margin(self, text: str | None) -> float:
+        """The largest sum of weights of any word; 0 without words."""
+        return self.evidence(text)[0]
 
     def score(self, text: str | None) -> float:
-        return float(1 / (1 + np.exp(-np.clip(self.slope * self.margin(text) + self.offset, -30, 30))))
+        return float(1 / (1 + np.exp(-np.clip(np.dot(self.slopes, self.evidence(text)) + self.offset, -30, 30))))
 
 
 def _features(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -169,10 +213,30 @@ def _features(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.concatenate(rows), np.concatenate(numbers), np.concatenate(values)
 
 
+def landmark_features(landmarks: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The subsequences that the landmarks have, and each landmark's values for them, of unit length."""
+    row, number, value = _features(landmarks)
+    known, place = np.unique(number, return_inverse=True)
+    basis = np.zeros((len(landmarks), len(known)), np.float32)
+    np.add.at(basis, (row, place), value)
+    return known, basis / np.maximum(np.sqrt((basis**2).sum(axis=1, keepdims=True)), 1e-9)
+
+
 def _plain_words(text: str) -> set[str]:
-    """The words of ``text`` with their letters only, if they are long enough to have features."""
-    kept = ("".join(filter(str.isalpha, w)) for w in text.lower().split())
-    return {w for w in kept if LENGTH <= len(w) <= 40}
+    """The words of ``text`` with their letters only, if they are long enough to have features.
+
+    Of longer runs it takes the parts between other characters, and of longer parts the windows.
+    """
+    words = set()
+    for run in text.lower().split():
+        word = "".join(filter(str.isalpha, run))
+        parts = [word] if len(word) <= LONGEST_WORD else re.split(r"[\W\d_]+", run)
+        for part in parts:
+            if len(part) <= LONGEST_WORD:
+                words.add(part)
+            else:
+                words.update(part[i : i + WINDOWS[0]] for i in range(min(WINDOWS_PER_RUN, len(part) - WINDOWS[0] + 1)))
+    return {w for w in words if len(w) >= LENGTH}
 
 
 def _shares(words: list[set[str]]) -> np.ndarray:
@@ -244,6 +308,8 @@ def train(texts: list[str], toxic: list[bool], seed: int = 7) -> ToxicityModel |
     bad, good = [w for w, t in zip(words, toxic) if t], [w for w, t in zip(words, toxic) if not t]
     texts_with = _blame(bad, good) if bad and good else {}
     if not texts_with:
+        if bad and good:
+            warnings.warn("the toxic texts have no words in common that harmless texts lack: no text will count as toxic", stacklevel=2)
         return None
     typical = sorted(sorted(texts_with, key=lambda w: (-texts_with[w], w))[:TYPICAL])
     # the same with a letter put in, so that this alone does not hide an insult
@@ -261,12 +327,7 @@ def train(texts: list[str], toxic: list[bool], seed: int = 7) -> ToxicityModel |
     often = np.array([texts_without[word] for word in clean])
     for _ in range(3):
         landmarks = sorted({*typical, *confused, *pick(examples, len(typical))})
-        row, number, value = _features(landmarks)
-        known, place = np.unique(number, return_inverse=True)
-        basis = np.zeros((len(landmarks), len(known)), np.float32)
-        np.add.at(basis, (row, place), value)
-        lengths = np.sqrt((basis**2).sum(axis=1, keepdims=True))
-        basis /= np.maximum(lengths, 1e-9)
+        known, basis = landmark_features(landmarks)
         compact = np.full(1 << 5 * LENGTH, -1, np.int32)
         compact[known] = np.arange(len(known))
         everything = insults + examples
@@ -286,24 +347,24 @@ def train(texts: list[str], toxic: list[bool], seed: int = 7) -> ToxicityModel |
         worst = np.argsort(-margins)[:1500]
         confused = [clean[i] for i in np.argsort(-np.maximum(margins + 1, 0) * often)[:CONFUSED]]
         examples = sorted({*examples, *confused, *(clean[i] for i in worst)})
-    model = ToxicityModel(weights, 1.0, 0.0)
+    model = ToxicityModel(weights)
     # toxic texts without any evidence say nothing about how large a sum is telling
     known = [(t, label) for t, label, own in zip(texts, toxic, words) if not label or not own.isdisjoint(texts_with)]
-    margins = np.array([model.margin(t) for t, _ in known])
-    return ToxicityModel(weights, *_calibrate(margins, np.array([label for _, label in known], float)))
+    evidence = np.array([model.evidence(t) for t, _ in known])
+    return ToxicityModel(weights, *_calibrate(evidence, np.array([label for _, label in known], float)))
 
 
-def _calibrate(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
-    """Slope and offset of a logistic curve through the labels, slightly smoothed."""
+def _calibrate(evidence: np.ndarray, labels: np.ndarray) -> tuple[tuple[float, float], float]:
+    """Slopes and offset of a logistic curve through the labels, slightly smoothed."""
     n_bad, n_good = labels.sum(), (1 - labels).sum()
     aim = np.where(labels > 0, (n_bad + 1) / (n_bad + 2), 1 / (n_good + 2))
-    x = np.column_stack([margins, np.ones(len(margins))])
-    w = np.zeros(2)
+    x = np.column_stack([evidence, np.ones(len(evidence))])
+    w = np.zeros(3)
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
         slope = x.T * np.maximum(p * (1 - p), 1e-6)
-        w = w + np.clip(np.linalg.solve(slope @ x + 1e-6 * np.eye(2), x.T @ (aim - p)), -5, 5)
-    return float(w[0]), float(w[1])
+        w = w + np.clip(np.linalg.solve(slope @ x + 1e-6 * np.eye(3), x.T @ (aim - p)), -5, 5)
+    return (float(w[0]), float(w[1])), float(w[2])
 
 
 def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> ToxicityModel | None:

@@ -6,7 +6,8 @@ import hashlib
 import os
 import random
 from collections import Counter
-from math import log10
+from itertools import combinations
+from math import log10, sqrt
 
 import numpy as np
 import pytest
@@ -223,6 +224,41 @@ def test_insults_are_learnt_beside_words_like_them_wrong_labels_and_rare_ones():
     assert flagged([None] * 200) <= 0.03 and flagged(["closer", "contrast", "crash"] * 10) <= 0.05
 
 
+@pytest.mark.parametrize("learnt_from", [" ", ""])
+def test_insults_are_found_in_long_runs_of_letters(learnt_from):
+    rng = random.Random(3)
+    def text(separator, insult=None):  # made-up texts with at most one mild insult
+        words = ["".join(rng.choice(["th", "an", "re", "ing", "ou", "be"]) for _ in range(rng.randint(1, 3))) for _ in range(40)]
+        if insult:
+            words[rng.randrange(40)] = insult
+        return separator.join(words)
+    insults = ["idiot", "moron", "scum", "loser"]
+    texts = [(text(learnt_from, rng.choice(insults)), True) for _ in range(300)] + [(text(learnt_from), False) for _ in range(500)]
+    model = toxicity.train([t for t, _ in texts], [label for _, label in texts])
+    for separator in (" ", "-", "/", ""):
+        assert sum(model.score(text(separator, rng.choice(insults))) >= toxicity.THRESHOLD for _ in range(100)) >= 90
+        assert sum(model.score(text(separator)) >= toxicity.THRESHOLD for _ in range(100)) <= 2
+
+
+def test_folded_weights_equal_the_kernel():
+    def features(word):
+        found = Counter()
+        for places in combinations(range(len(word)), toxicity.LENGTH):
+            if places[-1] - places[0] < toxicity.SPAN:
+                found["".join(word[i] for i in places)] += toxicity.DECAY ** (places[-1] - places[0] + 1)
+        return found
+    def kernel(a, b):
+        a, b = features(a), features(b)
+        product = lambda x, y: sum(value * y[key] for key, value in x.items())
+        return product(a, b) / sqrt(product(a, a) * product(b, b))
+    landmarks, shares = ["stupidly", "world", "trash", "crashing"], np.array([1.0, -0.5, 2.0, -1.5], np.float32)
+    known, basis = toxicity.landmark_features(landmarks)
+    weights = np.zeros(1 << 5 * toxicity.LENGTH, np.float32)
+    weights[known] = shares @ basis
+    for word in ("stupid", "trash", "thrash", "worldly", "crash", "track", "sturdy"):
+        assert toxicity.ToxicityModel(weights).margin(word) == pytest.approx(max(0, sum(s * kernel(word, mark) for s, mark in zip(shares, landmarks))), abs=1e-3)
+
+
 def test_likelihood_equals_a_direct_count(spark):
     rng = random.Random(7)
     texts = ODD + [made_up_text(rng, ["a", "b", "c"], rng.randint(1, 30)) for _ in range(200)]
