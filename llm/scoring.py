@@ -1,24 +1,28 @@
 """Language-model scoring with a weighted backoff automaton over words.
 
-The model is a pair model with backoff.  As an automaton it has a state for each
-word of the corpus and one for its beginning; an arc leads from a state to the next
-word's state, weighted with the pair's smoothed probability, where the pair was
-seen.  Otherwise the failure arc, weighted with the mass kept for unseen pairs,
-leads to the common state from which every word can be read.  Scoring a text is one
+The automaton has a state for each pair of neighbouring words of the corpus, one for
+each word, and a root.  An arc reads a word and carries its smoothed probability after the
+words of the state; it exists where the corpus has those words in a row.  Where it has
+not, the failure arc, weighted with the mass kept for unseen successors, leads on to
+the state without the oldest word; the root reads every word.  Scoring a text is one
 walk from left to right that carries the state and adds up the weights.
 
-    P(word | state) = (1 - u) * pairs(state, word) / pairs(state) + u * P(word)
-    P(word)         = (count(word) + 0.5) / (N + 0.5 * (V + 1))
+    P(c | a b) = (1 - u3) * count(a b c) / count(a b) + u3 * P(c | b)
+    P(c | b)   = (1 - u2) * count(b c) / count(b) + u2 * P(c)
+    P(c)       = (count(c) + 0.5) / (N + 0.5 * (V + 1))
 
-u is the share of pairs in the corpus that occur only once, an estimate of how often
-the next pair is a new one.  A state without arcs leads on with weight 1.
+u2 and u3 are the shares of pairs and triples in the corpus that occur only once, an estimate of
+how often the next one is new.  The end of a text precedes its first word.
 
 No task needs the whole model.  Texts are packed in blocks of bounded size.  Each
-block lists its distinct words and pairs, as 64-bit hashes; the lists are dealt out by
+block lists its distinct words, pairs and triples as hashes; the lists are dealt out by
 hash, so that each slice of the hashes is counted in one place, and each block gets back the
 counts of what it listed.  From these it builds the part of the automaton that its
 texts can reach.  A word that fills a third of the corpus is one entry of each block.
 
+Words have hashes of 64 bits.  Those of pairs and triples are cut to a length that grows with
+the logarithm of the corpus, so that fewer than one in SPARE unseen ones is taken for a seen one.
+
 Null texts count as empty: their only token is the end.
 """
 
@@ -40,8 +44,11 @@ from llm.common import fold, saved
 BLOCK_BYTES = 8 << 20
 #: Stands for the end of a text, and before its first word; no word contains white space.
 END = b" "
+#: Possible hashes of pairs and triples for each byte of the corpus.
+SPARE = 1 << 12
 _ODD = np.uint64(0x9E3779B97F4A7C15)
-_ONE = np.uint64(1)
+# The last two bits of a hash tell words (odd), pairs and triples apart.
+_WORD, _TRIPLE, _KIND = np.uint64(1), np.uint64(2), np.uint64(3)
 
 
 def _pack(arrays: dict[str, np.ndarray]) -> bytes:
@@ -93,20 +100,27 @@ def _blocks(docs: DataFrame) -> DataFrame:
     return saved(docs.select("doc_id", "learn", "text").mapInPandas(pack, "block long, ids binary, learn binary, lengths binary, texts binary"))
 
 
+def _followed(before: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """A hash for each n-gram and the word after it."""
+    mixed = (before * _ODD) ^ (words >> np.uint64(29)) ^ (words << np.uint64(35))
+    mixed = (mixed ^ (mixed >> np.uint64(32))) * _ODD
+    return mixed ^ (mixed >> np.uint64(29))
+
+
 class _Tokens:
-    """The tokens of a block: hashes of words and pairs, and the text to which each belongs.
+    """The tokens of a block, and the distinct words, pairs and triples that end with them.
 
-    A word's hash is odd and a pair's even.  A pair belongs to its second word, so
-    both arrays are as long as there are tokens.
+    ``hashes`` are all distinct ones in order, ``times`` how often training texts have each;
+    ``words``, ``pairs`` and ``triples`` are each token's places among them.  The first
+    token of a text ends no triple.
     """
 
-    def __init__(self, learn: bytes, lengths: bytes, texts: bytes) -> None:
+    def __init__(self, learn: bytes, lengths: bytes, texts: bytes, bits: int) -> None:
         raw = zstandard.ZstdDecompressor().decompress(texts)
-        sizes = np.frombuffer(lengths, np.int64)
         known: dict[bytes, int] = {}
         counts, places = [], []
         first = 0
-        for size in sizes.tolist():
+        for size in np.frombuffer(lengths, np.int64).tolist():
             words = raw[first : first + size].split()
             words.append(END)
             counts.append(len(words))
@@ -114,34 +128,41 @@ class _Tokens:
             first += size
         self.counts = np.array(counts)
         self.first = np.cumsum(self.counts) - self.counts
-        hashes = np.fromiter(map(xxhash.xxh64_intdigest, known), np.uint64, len(known)) | _ONE
-        self.words = hashes[np.concatenate(places)]
-        self.learn = np.repeat(np.frombuffer(learn, bool), self.counts)
-        before = np.roll(self.words, 1)
-        before[self.first] = np.uint64(xxhash.xxh64_intdigest(END)) | _ONE  # what ends one text begins the next
-        mixed = (before * _ODD) ^ (self.words >> np.uint64(29)) ^ (self.words << np.uint64(35))
-        mixed = (mixed ^ (mixed >> np.uint64(32))) * _ODD
-        self.before, self.pairs = before, (mixed ^ (mixed >> np.uint64(29))) & ~_ONE
-
-    def distinct(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """All distinct hashes in order, each token's places among them (words, then pairs), and how often training texts have each."""
-        hashes, place = np.unique(np.concatenate([self.words, self.pairs]), return_inverse=True)
-        return hashes, place, np.bincount(place[np.concatenate([self.learn, self.learn])], minlength=len(hashes))
-
-
-def _listed(blocks: DataFrame, slices: int) -> DataFrame:
+        own = np.concatenate(places)
+        learnt = np.repeat(np.frombuffer(learn, bool), self.counts)
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, known), np.uint64, len(known)) | _WORD
+        words = hashes[own]
+        before = np.roll(words, 1)
+        before[self.first] = hashes[known[END]]
+        pairs = _followed(before, words)
+        triples = _followed(np.roll(pairs, 1), words)
+        kept = ~np.uint64((1 << 64 - bits) - 1) & ~_KIND
+        pairs &= kept
+        triples = triples & kept | _TRIPLE
+        triples[self.first] = pairs[self.first]
+        inner = learnt.copy()
+        inner[self.first] = False
+        self.hashes, place = np.unique(np.concatenate([hashes, pairs, triples]), return_inverse=True)
+        times = np.concatenate([np.bincount(own[learnt], minlength=len(known)), learnt, inner])
+        self.times = np.bincount(place, times, len(self.hashes)).astype(np.uint32)
+        self.words = place[: len(known)][own]
+        self.pairs, self.triples = place[len(known) : len(known) + len(own)], place[len(known) + len(own) :]
+
+
+def _listed(blocks: DataFrame, slices: int, bits: int) -> DataFrame:
     """The distinct hashes of each block with their counts, cut into ``slices`` equal ranges."""
 
     def list_hashes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples(index=False):
-                hashes, _, counts = _Tokens(row.learn, row.lengths, row.texts).distinct()
+                tokens = _Tokens(row.learn, row.lengths, row.texts, bits)
+                hashes, counts = tokens.hashes, tokens.times
                 own = ((hashes >> np.uint64(32)) * np.uint64(slices)) >> np.uint64(32)
                 cuts = [*np.flatnonzero(np.diff(own.astype(np.int64), prepend=-1)).tolist(), len(hashes)]
                 rows = []
                 for a, b in zip(cuts, cuts[1:]):
                     steps = np.diff(hashes[a:b], prepend=np.uint64(0))
-                    rows.append((int(own[a]), row.block, b - a, _pack({"steps": steps, "counts": counts[a:b].astype(np.uint32)})))
+                    rows.append((int(own[a]), row.block, b - a, _pack({"steps": steps, "counts": counts[a:b]})))
                 yield pd.DataFrame(rows, columns=["slice", "block", "entries", "packed"])
 
     return blocks.select("block", "learn", "lengths", "texts").mapInPandas(list_hashes, "slice int, block long, entries long, packed binary")
@@ -152,16 +173,40 @@ def _count_slice(lists: pd.DataFrame) -> pd.DataFrame:
     parts = [_unpack(packed, n, {"steps": np.uint64, "counts": np.uint32}) for packed, n in zip(lists["packed"], lists["entries"])]
     hashes, place = np.unique(np.concatenate([np.cumsum(p["steps"], dtype=np.uint64) for p in parts]), return_inverse=True)
     totals = np.bincount(place, np.concatenate([p["counts"] for p in parts]), len(hashes)).astype(np.int64)
-    word = (hashes & _ONE).astype(bool)
+    word, triple = (hashes & _WORD).astype(bool), (hashes & _KIND) == _TRIPLE
+    single = (totals == 1) & ~word
     ends = np.cumsum(lists["entries"].to_numpy())
     out = pd.DataFrame({"slice": lists["slice"], "block": lists["block"], "entries": lists["entries"]})
     out["packed"] = [_pack({"totals": totals[place[b - n : b]]}) for b, n in zip(ends, lists["entries"])]
-    for name, value in (("tokens", totals[word].sum()), ("words", (totals[word] > 0).sum()), ("single", (totals[~word] == 1).sum())):
+    sums = {
+        "tokens": totals[word].sum(),
+        "words": (totals[word] > 0).sum(),
+        "pairs_once": (single & ~triple).sum(),
+        "triples": totals[triple].sum(),
+        "triples_once": (single & triple).sum(),
+    }
+    for name, value in sums.items():
         out[name] = 0
         out.loc[out.index[0], name] = int(value)
     return out
 
 
+def _walk(longest: list[int], arcs: list[float], failures: tuple[float, ...], order: int) -> float:
+    """The log-probability of a text: one walk through the automaton, from a state of ``order`` words.
+
+    For each token, ``longest`` is the length of the longest n-gram of the corpus that ends with it (0 for an
+    unseen word), and ``arcs`` the weight of the arc that reads it after the n-gram's other words.
+    """
+    total = 0.0
+    for length, weight in zip(longest, arcs):
+        while order and order >= length:  # no arc reads the token here
+            total += failures[order]
+            order -= 1
+        total += weight
+        order = length if length < 3 else 2
+    return total
+
+
 def score_texts(docs: DataFrame) -> DataFrame:
     """Score every row of ``docs`` (doc_id, learn, text) with a model of the rows where learn is true.
 
@@ -169,29 +214,40 @@ def score_texts(docs: DataFrame) -> DataFrame:
     train_tokens (N), base_score (by word counts alone) and score, both log10 probabilities.
     """
     blocks = _blocks(docs)
-    slices = max(8, blocks.count())  # so a slice holds about as much as a block
+    number = blocks.count()
+    slices = max(8, number)  # so a slice holds about as much as a block
+    bits = min(62, (max(1, number) * BLOCK_BYTES * SPARE).bit_length())
+    sums = ("tokens", "words", "pairs_once", "triples", "triples_once")
     counted = saved(
-        _listed(blocks, slices)
+        _listed(blocks, slices, bits)
         .groupBy("slice")
-        .applyInPandas(_count_slice, "slice int, block long, entries long, packed binary, tokens long, words long, single long")
+        .applyInPandas(_count_slice, "slice int, block long, entries long, packed binary, " + ", ".join(f"{name} long" for name in sums))
+    )
+    found = counted.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in sums]).first()
+    total, kinds = found["tokens"], found["words"]
+    new_pair, new_triple = (
+        min(0.99, max(0.01, once / n)) if n else 1.0 for once, n in ((found["pairs_once"], total), (found["triples_once"], found["triples"]))
     )
-    sums = counted.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("tokens", "words", "single")]).first()
-    total, kinds = sums["tokens"], sums["words"]
-    unseen = min(0.99, max(0.01, sums["single"] / total)) if total else 1.0
 
     def score(own: pd.DataFrame, lists: pd.DataFrame) -> pd.DataFrame:
         row = own.iloc[0]
-        tokens = _Tokens(row["learn"], row["lengths"], row["texts"])
-        hashes, place, _ = tokens.distinct()
+        tokens = _Tokens(row["learn"], row["lengths"], row["texts"], bits)
         lists = lists.sort_values("slice")
         counts = np.concatenate([_unpack(p, n, {"totals": np.int64})["totals"] for p, n in zip(lists["packed"], lists["entries"])])
-        word_count, arc_count = counts[place[: len(tokens.words)]], counts[place[len(tokens.words) :]]
-        # every state that a text can be in is one of the block's own words
-        state_count = counts[np.searchsorted(hashes, tokens.before)]
+        word_count, pair_count, triple_count = counts[tokens.words], counts[tokens.pairs], counts[tokens.triples]
+        triple_count[tokens.first] = 0
+        ends = tokens.first + tokens.counts
+        word_before, pair_before = np.roll(word_count, 1), np.roll(pair_count, 1)
+        word_before[tokens.first], pair_before[tokens.first] = word_count[ends - 1], 0
         common = (word_count + 0.5) / (total + 0.5 * (kinds + 1))
-        failure = np.where(state_count > 0, unseen, 1.0)
-        arc = (1 - failure) * arc_count / np.maximum(state_count, 1)
-        weights = np.log10(arc + failure * common)
+        after_word = (1 - new_pair) * pair_count / np.maximum(word_before, 1) + new_pair * common
+        after_pair = (1 - new_triple) * triple_count / np.maximum(pair_before, 1) + new_triple * after_word
+        # by a rare clash of hashes a triple can seem known without its pairs
+        longest = np.where(pair_count > 0, np.where((triple_count > 0) & (pair_before > 0), 3, 2), word_count > 0)
+        arcs = np.log10(np.choose(longest, [common, common, after_word, after_pair]))
+        failures = (0.0, float(np.log10(new_pair)), float(np.log10(new_triple)))
+        begins = int(word_count[ends[0] - 1] > 0)
+        scores = [_walk(longest[a:b].tolist(), arcs[a:b].tolist(), failures, begins) for a, b in zip(tokens.first, ends)]
         add = lambda values: np.add.reduceat(values, tokens.first)
         return pd.DataFrame(
             {
@@ -201,7 +257,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
                 "n_known": add((word_count > 0).astype(np.int64)),
                 "train_tokens": total,
                 "base_score": add(np.log10(common)),
-                "score": add(weights),
+                "score": scores,
             }
         )
 

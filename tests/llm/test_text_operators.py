@@ -264,21 +264,25 @@ def test_likelihood_equals_a_direct_count(spark):
     texts = ODD + [made_up_text(rng, ["a", "b", "c"], rng.randint(1, 30)) for _ in range(200)]
     rows = table(spark, texts).selectExpr("doc_id", "doc_id % 3 <> 0 as learn", "text")
     tokens = [(t or "").encode().lower().split() + [b" "] for t in texts]
-    words, pairs = Counter(), Counter()
+    words, pairs, triples = Counter(), Counter(), Counter()
     for i, own in enumerate(tokens):
         if i % 3:
             words.update(own)
             pairs.update(zip([b" "] + own, own))
+            triples.update(zip([b" "] + own, own, own[1:]))
     total, kinds = sum(words.values()), len(words)
-    unseen = min(0.99, max(0.01, sum(n == 1 for n in pairs.values()) / total))
+    once = lambda counts: min(0.99, max(0.01, sum(n == 1 for n in counts.values()) / sum(counts.values())))
+    new_pair, new_triple = once(pairs), once(triples)
     found = {r.doc_id: r for r in scoring.score_texts(rows).collect()}
     for i, own in enumerate(tokens):
         base = score = 0.0
-        for before, word in zip([b" "] + own, own):
+        for older, before, word in zip([None, b" "] + own, [b" "] + own, own):
             common = (words[word] + 0.5) / (total + 0.5 * (kinds + 1))
             base += log10(common)
-            share = unseen if words[before] else 1.0
-            score += log10((1 - share) * pairs[before, word] / max(words[before], 1) + share * common)
+            share = new_pair if words[before] else 1.0
+            after_word = (1 - share) * pairs[before, word] / max(words[before], 1) + share * common
+            share = new_triple if older and pairs[older, before] else 1.0
+            score += log10((1 - share) * triples[older, before, word] / max(pairs[older, before], 1) + share * after_word)
         r = found[i]
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(own), sum(words[w] > 0 for w in own), total)
         assert r.base_score == pytest.approx(base) and r.score == pytest.approx(score)
