@@ -60,15 +60,37 @@ def _pack(arrays: dict[str, np.ndarray]) -> bytes:
 
 
 def _unpack(packed: bytes, count: int, kinds: dict[str, type]) -> dict[str, np.ndarray]:
+    """The arrays of ``count`` numbers each; the last may be shorter."""
     raw, out, first = zstandard.ZstdDecompressor().decompress(packed), {}, 0
     for name, kind in kinds.items():
         width = np.dtype(kind).itemsize
+        count = min(count, (len(raw) - first) // width)
         planes = np.frombuffer(raw, np.uint8, count * width, first).reshape(width, count)
         out[name] = np.ascontiguousarray(planes.T).view(kind).ravel()
         first += count * width
     return out
 
 
+def _pack_list(hashes: np.ndarray, counts: np.ndarray, bits: int) -> bytes:
+    """Hashes in order with their counts: the steps between their first ``bits`` bits, and what words have beyond those."""
+    rest = hashes & _beyond(bits)
+    steps = np.diff(hashes - rest, prepend=np.uint64(0))
+    return _pack({"steps": steps, "counts": counts, "kinds": (hashes & _KIND).astype(np.uint8), "rest": rest[(hashes & _WORD) > 0]})
+
+
+def _unpack_list(packed: bytes, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes and counts that ``_pack_list`` packed."""
+    parts = _unpack(packed, count, {"steps": np.uint64, "counts": np.uint32, "kinds": np.uint8, "rest": np.uint64})
+    hashes = np.cumsum(parts["steps"], dtype=np.uint64) | parts["kinds"]
+    hashes[(parts["kinds"] & 1) > 0] |= parts["rest"]
+    return hashes, parts["counts"]
+
+
+def _beyond(bits: int) -> np.uint64:
+    """The bits that only words have in their hashes, with those that tell the kinds apart."""
+    return np.uint64((1 << 64 - bits) - 1) | _KIND
+
+
 def _blocks(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` (doc_id, learn, text) packed into blocks of compressed texts."""
 
@@ -136,7 +158,7 @@ class _Tokens:
         before[self.first] = hashes[known[END]]
         pairs = _followed(before, words)
         triples = _followed(np.roll(pairs, 1), words)
-        kept = ~np.uint64((1 << 64 - bits) - 1) & ~_KIND
+        kept = ~_beyond(bits)
         pairs &= kept
         triples = triples & kept | _TRIPLE
         triples[self.first] = pairs[self.first]
@@ -161,8 +183,7 @@ def _listed(blocks: DataFrame, slices: int, bits: int) -> DataFrame:
                 cuts = [*np.flatnonzero(np.diff(own.astype(np.int64), prepend=-1)).tolist(), len(hashes)]
                 rows = []
                 for a, b in zip(cuts, cuts[1:]):
-                    steps = np.diff(hashes[a:b], prepend=np.uint64(0))
-                    rows.append((int(own[a]), row.block, b - a, _pack({"steps": steps, "counts": counts[a:b]})))
+                    rows.append((int(own[a]), row.block, b - a, _pack_list(hashes[a:b], counts[a:b], bits)))
                 yield pd.DataFrame(rows, columns=["slice", "block", "entries", "packed"])
 
     return blocks.select("block", "learn", "lengths", "texts").mapInPandas(list_hashes, "slice int, block long, entries long, packed binary")
@@ -170,9 +191,9 @@ def _listed(blocks: DataFrame, slices: int, bits: int) -> DataFrame:
 
 def _count_slice(lists: pd.DataFrame) -> pd.DataFrame:
     """Add up one slice of the hashes over all blocks; each block's entries keep their order."""
-    parts = [_unpack(packed, n, {"steps": np.uint64, "counts": np.uint32}) for packed, n in zip(lists["packed"], lists["entries"])]
-    hashes, place = np.unique(np.concatenate([np.cumsum(p["steps"], dtype=np.uint64) for p in parts]), return_inverse=True)
-    totals = np.bincount(place, np.concatenate([p["counts"] for p in parts]), len(hashes)).astype(np.int64)
+    parts = [_unpack_list(packed, n) for packed, n in zip(lists["packed"], lists["entries"])]
+    hashes, place = np.unique(np.concatenate([own for own, _ in parts]), return_inverse=True)
+    totals = np.bincount(place, np.concatenate([counts for _, counts in parts]), len(hashes)).astype(np.int64)
     word, triple = (hashes & _WORD).astype(bool), (hashes & _KIND) == _TRIPLE
     single = (totals == 1) & ~word
     ends = np.cumsum(lists["entries"].to_numpy())
