@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardrisk.config import V_COLUMNS, LinearModel, RuleConfig
 from cardrisk.operators import activity, deliveries
@@ -29,6 +30,15 @@ def delivery_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.delivery_corrections(read_transactions(spark, data_dir))
 
 
+def current_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest delivery of every transaction, cleaned, with the model's features and its customer's recent activity, written once."""
+    latest = reliable_checkpoint(deliveries.upsert_transactions(read_transactions(spark, data_dir)))
+    current = reliable_checkpoint(enrich_transactions(clean_transactions(latest)))
+    recent = activity.recent_customer_activity(current).withColumn("new_merchant", F.col("new_merchant").cast("int"))
+    rows = current.select("txn_id", "transaction_time", *V_COLUMNS, "Amount", F.col("Class").cast("int").alias("Class"))
+    return reliable_checkpoint(rows.join(recent.drop("customer_id", "merchant_id", "transaction_time"), "txn_id"))
+
+
 def current_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest delivery of every transaction, cleaned, with its transaction time, written once without the model's features."""
     latest = reliable_checkpoint(deliveries.upsert_transactions(read_transactions(spark, data_dir)))

@@ -10,11 +10,13 @@ kept only in executor memory, so a lost executor does not lose them.
 from __future__ import annotations
 
 import os
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardrisk.config import DEFAULT_THRESHOLD
+from cardrisk.operators.activity_model import compare_models
 from cardrisk.operators.cube import risk_cube
 from cardrisk.operators.enrich import enrich_transactions
 from cardrisk.operators.metrics import all_metrics, high_risk_transactions
@@ -23,9 +25,10 @@ from cardrisk.operators.quality import audit_from_groups, clean_from_groups, fee
 from cardrisk.operators.scopes import scoped_report
 from cardrisk.operators.scoring import score_transactions
 from cardrisk.plans.common import clean_feed, scored_feed, scored_table, stored_config, stored_model
+from cardrisk.plans.deliveries import current_features
 from cardrisk.plans.feeds import clean_landed_rows, landed_groups, score_landed_rows
 from cardrisk.plans.ingest import ingested_rows, run_ingest
-from cardrisk.session import reliable_checkpoint
+from cardrisk.session import checkpoint_dir, reliable_checkpoint
 from cardrisk.sources.tables import read_report_requests, read_transactions
 
 SCORED_FEED_COLUMNS_EXTRA = ("rule_risk", "ml_probability", "final_risk_score", "risk_label")
@@ -88,6 +91,23 @@ def run_train_and_score(spark: SparkSession, data_dir: str, output_dir: str) ->
     return paths
 
 
+def run_train_with_activity(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """Measure on the last seven days whether recent customer activity improves the fraud model; returns a row per model.
+
+    Writes the better model's coefficients and scaler as one row under ``output_dir/model``, if there
+    are frauds and legitimate transactions in both parts of the feed.
+    """
+    report, better = compare_models(current_features(spark, data_dir))
+    if better:
+        better.record(spark).write.mode("overwrite").parquet(os.path.join(output_dir, "model"))
+    return report
+
+
+def train_with_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The comparison of both models; the better one is stored in a new folder beside the checkpoints."""
+    return run_train_with_activity(spark, data_dir, f"{checkpoint_dir(spark)}/activity-model-{uuid4()}")
+
+
 def run_all_metrics(spark: SparkSession, data_dir: str, output_dir: str, threshold: float = DEFAULT_THRESHOLD) -> dict[str, str]:
     """Write all metrics and, beside them, the ``flagged`` rows at or above the same threshold."""
     paths = {name: os.path.join(output_dir, name) for name in ("metrics", "flagged")}
