@@ -2,14 +2,17 @@
 
 Cleaning a row and most of its score depend on the row alone.  Two things do not: whether a
 copy of it has come before, and how many clean rows its customer has.  Both concern one
-customer, so they are the state of a ``transformWithState`` keyed by customer.  When a customer
-reaches the velocity cut-off, the few rows scored before are sent out again with the
+customer.  A call to the state store costs more than the work on a row, so customers share their
+state in groups: the ids already seen are stored by day of receipt, one value for a group and day,
+and a customer is written only until the velocity cut-off is reached.  At that
+point the few rows scored before are sent out again with the
 new score; rows of other customers are never touched.  The results go to a change log
 whose newest entries are the scored table.
 """
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Iterator
 
@@ -33,40 +36,56 @@ SCORED_COLUMNS = (
     "txn_id", "received_at", "merchant_id", "customer_id", "transaction_time", "Amount", "Class",
     "rule_risk", "ml_probability", "final_risk_score", "risk_label",
 )
+#: Groups into which customers are dealt by hash.
+GROUPS = 4096
 #: Times as text keep every microsecond.
 JSON = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
 class CustomerActivity(StatefulProcessor):
-    """Keeps one row for each payload of a customer, that with the smallest id, and counts them."""
+    """Keeps one row for each payload of a group's customers, that with the smallest id, and counts them up to the cut-off."""
 
     def __init__(self, cutoff: int) -> None:
         self.cutoff = cutoff
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.kept = handle.getMapState("kept", "payload string", "txn_id long, details string")
-        self.rows = handle.getValueState("rows", "rows long")
+        self.kept = handle.getMapState("kept", "day int", "ids string")  # by payload, which has the time of receipt
+        self.customers = handle.getMapState("customers", "customer_id string", "rows long, waiting string")
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        before = count = self.rows.get()[0] if self.rows.exists() else 0
-        changed, removed = {}, []
+        days, before, counts, waiting, changed, removed = {}, {}, {}, {}, {}, []
         for frame in rows:
-            for payload, txn_id, details in zip(frame["payload"], frame["txn_id"].tolist(), frame["details"]):
-                if not self.kept.containsKey((payload,)):
-                    count += 1
+            columns = (frame[c].tolist() for c in ("customer_id", "day", "payload", "txn_id", "details"))
+            for customer, day, payload, txn_id, details in zip(*columns):
+                if day not in days:
+                    stored = self.kept.getValue((day,))
+                    days[day] = json.loads(stored[0]) if stored else {}
+                if customer not in counts:
+                    count, texts = self.customers.getValue((customer,)) or (0, "{}")
+                    before[customer] = counts[customer] = count
+                    waiting[customer] = json.loads(texts)
+                earlier = days[day].get(payload)
+                if earlier is None:
+                    counts[customer] += 1
+                elif earlier <= txn_id:
+                    continue
                 else:
-                    earlier = self.kept.getValue((payload,))[0]
-                    if earlier <= txn_id:
-                        continue
-                    removed.append((earlier, details))  # a copy differs in its id alone
-                self.kept.updateValue((payload,), (txn_id, details))
-                changed[payload] = (txn_id, details)
-        if before < self.cutoff <= count:
-            changed = {payload: tuple(row) for (payload,), row in self.kept.iterator()}
-        self.rows.update((count,))
-        out = [(*row, False) for row in changed.values()] + [(*row, True) for row in removed]
-        frame = pd.DataFrame(out, columns=["txn_id", "details", "removed"])
-        yield frame.assign(customer_id=key[0], customer_rows=count)[["customer_id", "txn_id", "details", "removed", "customer_rows"]]
+                    removed.append((customer, earlier, details, True))  # a copy differs in its id alone
+                days[day][payload] = txn_id
+                changed[payload] = (customer, txn_id, details, False)
+                if before[customer] < self.cutoff:
+                    waiting[customer][payload] = (txn_id, details)
+        for customer, count in counts.items():
+            if before[customer] >= self.cutoff:
+                continue
+            if count >= self.cutoff:
+                changed |= {payload: (customer, *row, False) for payload, row in waiting[customer].items()}
+                waiting[customer] = {}
+            self.customers.updateValue((customer,), (count, json.dumps(waiting[customer])))
+        for day, ids in days.items():
+            self.kept.updateValue((day,), (json.dumps(ids),))
+        out = pd.DataFrame([*changed.values(), *removed], columns=["customer_id", "txn_id", "details", "removed"])
+        yield out.assign(customer_rows=out["customer_id"].map(counts).astype("int64"))
 
     def close(self) -> None:
         pass
@@ -80,7 +99,9 @@ def run_scoring_stream(stream: DataFrame, out_dir: str, model: LinearModel, conf
     digest = F.sha2(F.to_json(F.struct(*[c.alias(f"c{i}") for i, c in enumerate(payload)]), JSON), 256)
     scored = score_each_row(enrich_transactions(clean.withColumn("payload", digest).withColumn("Class", F.col("Class").cast("int"))), model, config)
     details = F.to_json(F.struct(*[c.split()[0] for c in DETAILS.split(", ")]), JSON)
-    changes = scored.select("customer_id", "payload", "txn_id", details.alias("details")).groupBy("customer_id").transformWithStateInPandas(
+    group = F.pmod(F.xxhash64("customer_id"), F.lit(GROUPS)).alias("group")
+    day = F.unix_date(F.to_date("received_at")).alias("day")
+    changes = scored.select(group, "customer_id", day, "payload", "txn_id", details.alias("details")).groupBy("group").transformWithStateInPandas(
         CustomerActivity(config.velocity_cutoff),
         "customer_id string, txn_id long, details string, removed boolean, customer_rows long",
         "Update",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -71,3 +72,46 @@ def test_landed_files_are_parsed_once(spark, sf0001, tmp_path):
         for _ in range(2):
             jobs.run_feed_file_stream(jobs.read_arrivals(spark, f"{tmp_path}/lines/*", lines.schema), f"{tmp_path}/out")
     assert_same_rows(jobs.ingested_rows(spark, f"{tmp_path}/out").toPandas(), feeds.ingest_feed_files(spark, sf0001).toPandas())
+
+
+class CountedStates:
+    """Keeps state in dictionaries and counts the calls, each of which is a message to the state store in a stream."""
+
+    def __init__(self):
+        self.calls = 0
+
+    def getMapState(self, name, *schemas):
+        return CountedState(self)
+
+    getValueState = getMapState
+
+
+class CountedState:
+    def __init__(self, states):
+        self.states, self.values = states, {}
+
+    def getValue(self, key):
+        self.states.calls += 1
+        return self.values.get(key)
+
+    def updateValue(self, key, value):
+        self.states.calls += 1
+        self.values[key] = value
+
+
+def test_state_is_read_and_written_once_for_many_rows():
+    states, activity = CountedStates(), scoring.CustomerActivity(10)
+    activity.init(states)
+
+    def scored(ids, payloads, customer="a"):  # made up for this test
+        rows = pd.DataFrame({"customer_id": customer, "day": 1, "payload": payloads, "txn_id": ids, "details": "{}"})
+        (out,) = activity.handleInputRows((0,), iter([rows]), None)
+        return sorted(out[["txn_id", "removed", "customer_rows"]].itertuples(index=False, name=None))
+
+    assert scored([5, 6], ["p5", "p6"]) == [(5, False, 2), (6, False, 2)]
+    assert scored([4, 7], ["p5", "p6"]) == [(4, False, 2), (5, True, 2)]  # of copies, the smallest id stays
+    before = states.calls
+    many = list(range(100, 1100))
+    assert scored(many, [f"p{i}" for i in many]) == [(i, False, 1002) for i in (4, 6, *many)]  # the earlier rows again
+    assert states.calls - before <= 4
+    assert [row[:2] for row in scored([3, 2000], ["p100", "p2000"])] == [(3, False), (100, True), (2000, False)]
