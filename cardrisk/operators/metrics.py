@@ -40,16 +40,34 @@ def is_fraud() -> Column:
     return F.col("Class") == 1
 
 
-def kpi_snapshot(scored: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
-    """One row: total rows, mean score, true fraud rate and rows at or above ``threshold``."""
+def kpi_sums(scored: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """One row of sums behind the KPIs; those of two tables add up to those of both."""
+    label = F.col("Class").cast("double")
     return scored.agg(
-        F.count(F.lit(1)).cast("long").alias("total_transactions"),
-        F.avg(SCORE).alias("avg_risk"),
-        F.avg(F.col("Class").cast("double")).alias("fraud_rate"),
+        F.count(F.lit(1)).cast("long").alias("row_count"),
+        F.count(SCORE).cast("long").alias("score_count"),
+        F.coalesce(F.sum(SCORE), F.lit(0.0)).alias("score_sum"),
+        F.count(label).cast("long").alias("label_count"),
+        F.coalesce(F.sum(label), F.lit(0.0)).alias("fraud_sum"),
         F.count_if(F.col(SCORE) >= F.lit(float(threshold))).cast("long").alias("high_risk_count"),
     )
 
 
+def kpis_from_sums() -> list[Column]:
+    """The columns of :func:`kpi_snapshot`, computed from a row of :func:`kpi_sums`."""
+    return [
+        F.col("row_count").alias("total_transactions"),
+        safe_ratio("score_sum", "score_count").alias("avg_risk"),
+        safe_ratio("fraud_sum", "label_count").alias("fraud_rate"),
+        F.col("high_risk_count"),
+    ]
+
+
+def kpi_snapshot(scored: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """One row: total rows, mean score, true fraud rate and rows at or above ``threshold``."""
+    return kpi_sums(scored, threshold).select(*kpis_from_sums())
+
+
 def merchant_figures(scored: DataFrame) -> DataFrame:
     """Unrounded per-merchant figures behind the ranking."""
     return scored.groupBy("merchant_id").agg(
