@@ -4,7 +4,7 @@ Cleaning a row and most of its score depend on the row alone.  Two things do not
 copy of it has come before, and how many clean rows its customer has.  Both concern one
 customer.  A call to the state store costs more than the work on a row, so customers share their
 state in groups: the ids already seen are stored by day of receipt, one value for a group and day,
-and a customer is written only until the velocity cut-off is reached.  At that
+and a group's customers are one value, written only while one of them is below the velocity cut-off.  At that
 point the few rows scored before are sent out again with the
 new score; rows of other customers are never touched.  The results go to a change log
 whose newest entries are the scored table.
@@ -50,10 +50,12 @@ class CustomerActivity(StatefulProcessor):
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.kept = handle.getMapState("kept", "day int", "ids string")  # by payload, which has the time of receipt
-        self.customers = handle.getMapState("customers", "customer_id string", "rows long, waiting string")
+        self.customers = handle.getMapState("customers", "part int", "counts string")  # all in part 0: number and waiting rows of each
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
         days, before, counts, waiting, changed, removed = {}, {}, {}, {}, {}, []
+        stored = self.customers.getValue((0,))
+        known = json.loads(stored[0]) if stored else {}
         for frame in rows:
             columns = (frame[c].tolist() for c in ("customer_id", "day", "payload", "txn_id", "details"))
             for customer, day, payload, txn_id, details in zip(*columns):
@@ -61,9 +63,8 @@ class CustomerActivity(StatefulProcessor):
                     stored = self.kept.getValue((day,))
                     days[day] = json.loads(stored[0]) if stored else {}
                 if customer not in counts:
-                    count, texts = self.customers.getValue((customer,)) or (0, "{}")
+                    count, waiting[customer] = known.get(customer, (0, {}))
                     before[customer] = counts[customer] = count
-                    waiting[customer] = json.loads(texts)
                 earlier = days[day].get(payload)
                 if earlier is None:
                     counts[customer] += 1
@@ -81,7 +82,9 @@ class CustomerActivity(StatefulProcessor):
             if count >= self.cutoff:
                 changed |= {payload: (customer, *row, False) for payload, row in waiting[customer].items()}
                 waiting[customer] = {}
-            self.customers.updateValue((customer,), (count, json.dumps(waiting[customer])))
+            known[customer] = (count, waiting[customer])
+        if any(count < self.cutoff for count in before.values()):
+            self.customers.updateValue((0,), (json.dumps(known),))
         for day, ids in days.items():
             self.kept.updateValue((day,), (json.dumps(ids),))
         out = pd.DataFrame([*changed.values(), *removed], columns=["customer_id", "txn_id", "details", "removed"])

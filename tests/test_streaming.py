@@ -115,3 +115,16 @@ def test_state_is_read_and_written_once_for_many_rows():
     assert scored(many, [f"p{i}" for i in many]) == [(i, False, 1002) for i in (4, 6, *many)]  # the earlier rows again
     assert states.calls - before <= 4
     assert [row[:2] for row in scored([3, 2000], ["p100", "p2000"])] == [(3, False), (100, True), (2000, False)]
+
+
+def test_many_customers_of_a_group_are_read_and_written_together():
+    states, activity = CountedStates(), scoring.CustomerActivity(3)
+    activity.init(states)
+    ids = list(range(500))
+    for batch in range(3):  # made up for this test
+        rows = pd.DataFrame({"customer_id": [f"c{i}" for i in ids], "day": 1, "txn_id": [1000 * batch + i for i in ids], "details": "{}"})
+        rows["payload"] = "p" + rows["txn_id"].astype(str)
+        before = states.calls
+        (out,) = activity.handleInputRows((0,), iter([rows]), None)
+        assert states.calls - before <= 4
+    assert len(out) == 1500 and set(out["customer_rows"]) == {3}  # at the cut-off, the earlier rows come again
