@@ -50,6 +50,17 @@ def test_tokens_of_odd_documents(spark, tokenizer_file):
     assert bpe.encode_documents(table(spark, []), tokenizer_file).count() == 0
 
 
+def test_each_character_takes_one_remembered_step(tokenizer_file):
+    encoder = bpe.WordEncoder(bpe.tokenizer_definition(tokenizer_file))
+    made = lambda: sum(ending is not None for ending in encoder.endings.values())
+    word = "interestingly"
+    encoder.encode_words({word})
+    assert 0 < made() <= len(word)
+    before = made()
+    encoder.encode_words({word, word[:5], word[:8]})
+    assert made() == before
+
+
 def test_near_duplicates_equal_brute_force(spark):
     rng = random.Random(5)
     base = [[rng.choice("abcdefghij") * rng.randint(1, 3) for _ in range(2000)] for _ in range(25)]
