@@ -3,9 +3,9 @@
 Cleaning a row and most of its score depend on the row alone.  Two things do not: whether a
 copy of it has come before, and how many clean rows its customer has.  Both concern one
 customer.  A call to the state store costs more than the work on a row, so customers share their
-state in groups: the ids already seen are stored by day of receipt, one value for a group and day,
-and a group's customers are one value, written only while one of them is below the velocity cut-off.  At that
-point the few rows scored before are sent out again with the
+state in groups: the ids already seen are stored by day of receipt, and days that arrive together share one value,
+except the newest, which may go on.  A group's customers are one value too, written only while one of them is below
+the velocity cut-off or when new days arrive.  When a customer reaches the cut-off, the few rows scored before are sent out again with the
 new score; rows of other customers are never touched.  The results go to a change log
 whose newest entries are the scored table.
 """
@@ -49,19 +49,21 @@ class CustomerActivity(StatefulProcessor):
         self.cutoff = cutoff
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.kept = handle.getMapState("kept", "day int", "ids string")  # by payload, which has the time of receipt
-        self.customers = handle.getMapState("customers", "part int", "counts string")  # all in part 0: number and waiting rows of each
+        self.kept = handle.getMapState("kept", "part int", "ids string")  # by payload, which has the time of receipt
+        self.customers = handle.getMapState("customers", "part int", "counts string")  # all in part 0: the part of each day, then number and waiting rows of each customer
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        days, before, counts, waiting, changed, removed = {}, {}, {}, {}, {}, []
+        days, ids, before, counts, waiting, changed, removed = {}, {}, {}, {}, {}, {}, []
         stored = self.customers.getValue((0,))
-        known = json.loads(stored[0]) if stored else {}
+        parts, known = json.loads(stored[0]) if stored else ({}, {})
         for frame in rows:
             columns = (frame[c].tolist() for c in ("customer_id", "day", "payload", "txn_id", "details"))
             for customer, day, payload, txn_id, details in zip(*columns):
                 if day not in days:
-                    stored = self.kept.getValue((day,))
-                    days[day] = json.loads(stored[0]) if stored else {}
+                    part = parts.get(str(day))
+                    if part is not None and part not in ids:
+                        ids[part] = json.loads(self.kept.getValue((part,))[0])
+                    days[day] = {} if part is None else ids[part]
                 if customer not in counts:
                     count, waiting[customer] = known.get(customer, (0, {}))
                     before[customer] = counts[customer] = count
@@ -83,10 +85,14 @@ class CustomerActivity(StatefulProcessor):
                 changed |= {payload: (customer, *row, False) for payload, row in waiting[customer].items()}
                 waiting[customer] = {}
             known[customer] = (count, waiting[customer])
-        if any(count < self.cutoff for count in before.values()):
-            self.customers.updateValue((0,), (json.dumps(known),))
-        for day, ids in days.items():
-            self.kept.updateValue((day,), (json.dumps(ids),))
+        new = sorted(day for day in days if str(day) not in parts)
+        for day in new:
+            part = parts[str(day)] = day if day == new[-1] else new[0]
+            ids.setdefault(part, {}).update(days[day])
+        if new or any(count < self.cutoff for count in before.values()):
+            self.customers.updateValue((0,), (json.dumps((parts, known)),))
+        for part, kept in ids.items():
+            self.kept.updateValue((part,), (json.dumps(kept),))
         out = pd.DataFrame([*changed.values(), *removed], columns=["customer_id", "txn_id", "details", "removed"])
         yield out.assign(customer_rows=out["customer_id"].map(counts).astype("int64"))
 

@@ -128,3 +128,21 @@ def test_many_customers_of_a_group_are_read_and_written_together():
         (out,) = activity.handleInputRows((0,), iter([rows]), None)
         assert states.calls - before <= 4
     assert len(out) == 1500 and set(out["customer_rows"]) == {3}  # at the cut-off, the earlier rows come again
+
+
+def test_days_that_arrive_together_are_stored_together():
+    states, activity = CountedStates(), scoring.CustomerActivity(3)
+    activity.init(states)
+
+    def arrive(days, first_id):  # made up for this test
+        rows = pd.DataFrame({"customer_id": "a", "day": days, "payload": [f"p{d}" for d in days], "details": "{}"})
+        before = states.calls
+        (out,) = activity.handleInputRows((0,), iter([rows.assign(txn_id=range(first_id, first_id + len(days)))]), None)
+        return states.calls - before, len(out)
+
+    calls, rows = arrive(list(range(30)), 100)
+    assert calls <= 6 and rows == 30
+    calls, rows = arrive(list(range(29, 60)), 200)  # the newest day goes on with a copy that has a larger id
+    assert calls <= 6 and rows == 30
+    assert arrive([3, 29, 45, 59], 300)[1] == 0  # copies of every part are known
+    assert arrive([3, 45], 1)[1] == 4  # smaller ids replace the ones kept
