@@ -5,12 +5,14 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import tracemalloc
 from collections import Counter
 from itertools import combinations
 from math import log10, sqrt
 
 import numpy as np
 import pytest
+import zstandard
 from tokenizers import Tokenizer
 
 from llm import bpe, language, mixing, scoring, sharding, simhash, toxicity
@@ -298,3 +300,18 @@ def test_likelihood_equals_a_direct_count(spark):
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(own), sum(words[w] > 0 for w in own), total)
         assert r.base_score == pytest.approx(base) and r.score == pytest.approx(score)
     assert scoring.score_texts(rows.limit(0)).count() == 0
+
+
+def test_a_block_of_texts_takes_little_memory_for_each_token():
+    numbers = np.random.default_rng(1).integers(0, 20_000, 200_000)
+    texts = [" ".join(map(str, part)).encode() for part in numbers.reshape(1000, 200)]
+    learn, lengths = np.ones(len(texts), bool).tobytes(), np.array(list(map(len, texts)), np.int64).tobytes()
+    packed = zstandard.ZstdCompressor().compress(b"".join(texts))
+    tracemalloc.start()
+    try:
+        tokens = scoring._Tokens(learn, lengths, packed, 45)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert tokens.counts.sum() == 201_000
+    assert peak < 110 * 201_000
